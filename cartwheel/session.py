@@ -2,7 +2,8 @@
 
 Jobs never write to machine-local temporary folders. Durable data goes below
 the shared folder named by ``spark.checkpoint.dir`` (or ``cartwheel.output.dir``
-when a deployment wants outputs elsewhere). Each written table gets a fresh
+when a deployment wants outputs elsewhere; with neither set, below the shared
+``spark.sql.warehouse.dir``). Each written table gets a fresh
 run folder, so nothing that already exists is ever overwritten or removed.
 """
 
@@ -23,9 +24,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        # Fall back to the cluster's shared warehouse location, never a local temp folder.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_cartwheel_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -160,7 +160,10 @@ def equal_width_histogram(df: DataFrame, columns: Sequence[str], bins: int = 20)
         lo = F.when(F.col("column") == c, ranges.getField(c).getField("lo")).otherwise(lo)
         hi = F.when(F.col("column") == c, ranges.getField(c).getField("hi")).otherwise(hi)
     width = (hi - lo) / F.lit(float(bins))
-    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.lit(bins), (F.floor((F.col("x") - lo) / width) + 1).cast("int")))
+    raw = F.least(F.lit(bins), F.greatest(F.lit(1), (F.floor((F.col("x") - lo) / width) + 1).cast("int")))
+    # Settle values that land on an edge by rounding with the same comparisons as the bin definition.
+    raw = F.when((raw > 1) & (F.col("x") < lo + (raw - 1) * width), raw - 1).when((raw < bins) & (F.col("x") >= lo + raw * width), raw + 1).otherwise(raw)
+    b = F.when(hi == lo, F.lit(1)).otherwise(raw)
     counts = vals.groupBy("column", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = df.sparkSession.createDataFrame([(c, k) for c in columns for k in range(1, bins + 1)], "column string, bin int")
     lo_g = F.lit(None).cast("double")

@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from cartwheel.session import write_table
 from cartwheel.sources.tables import read_table
 
-ORDERS = F.col("order_num_total_ever_online") + F.col("order_num_total_ever_offline")
-REVENUE = F.col("customer_value_total_ever_online") + F.col("customer_value_total_ever_offline")
+
+
+def total_orders() -> F.Column:
+    return F.col("order_num_total_ever_online") + F.col("order_num_total_ever_offline")
+
+
+def total_revenue() -> F.Column:
+    return F.col("customer_value_total_ever_online") + F.col("customer_value_total_ever_offline")
 
 
 def distinct_shoppers(raw: DataFrame) -> DataFrame:
     """One row per master_id (copies are identical), with ``orders`` and ``revenue`` added."""
-    return raw.dropDuplicates(["master_id"]).withColumns({"orders": ORDERS, "revenue": REVENUE})
+    return raw.dropDuplicates(["master_id"]).withColumns({"orders": total_orders(), "revenue": total_revenue()})
 
 
 def load_shoppers(spark: SparkSession, root: str) -> DataFrame:

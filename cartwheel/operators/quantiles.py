@@ -48,10 +48,25 @@ def fence_struct(column: str, lower: float, upper: float, rounded: bool = False)
 def fences(
     df: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99, rounded: bool = False
 ) -> Column:
-    """Scalar-subquery struct ``{column: {low, up}}`` for several columns in one aggregation."""
-    return df.select(
-        F.struct(*[fence_struct(c, lower, upper, rounded).alias(c) for c in columns])
-    ).scalar()
+    """Literal struct ``{column: {low, up}}`` for several columns, fitted in one aggregation.
+
+    The fit is a single one-row aggregate, so its few numbers are fetched once
+    and inlined as literals; every capped column then refers to constants
+    instead of repeating a subquery in each expression.
+    """
+    row = df.select(*[fence_struct(c, lower, upper, rounded).alias(c) for c in columns]).first()
+    return literal_struct({c: {"low": row[c]["low"], "up": row[c]["up"]} for c in columns})
+
+
+def literal_struct(values: dict) -> Column:
+    """A struct of double literals (nested dicts become nested structs; None becomes null)."""
+    fields = []
+    for k, v in values.items():
+        if isinstance(v, dict):
+            fields.append(literal_struct(v).alias(k))
+        else:
+            fields.append(F.lit(None if v is None else float(v)).cast("double").alias(k))
+    return F.struct(*fields)
 
 
 def cap(value: Column, low: Column, up: Column) -> Column:

@@ -7,6 +7,7 @@ long form with ``inline`` over an array of structs, one struct per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -137,15 +138,55 @@ def value_target_means(df: DataFrame, columns: Sequence[str], target: Column) ->
 
 
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered column pair (diagonal included) on complete pairs."""
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    wide = df.agg(*[guarded_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{k}") for k, (a, b) in enumerate(pairs)])
-    rows = []
+    """Pearson correlation of every ordered column pair (diagonal included) on complete pairs.
+
+    A first aggregation gives null counts and means. Pairs of null-free columns
+    then need only centred cross-product sums (numerically stable, one simple
+    sum per pair); pairs involving a column with nulls use the pairwise-complete
+    regression moments. Null when fewer than two complete rows exist or a side
+    is constant on them.
+    """
+    cols = list(columns)
+    first = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)],
+        *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)],
+    ).first()
+    n = first["_n"]
+    full = {c for i, c in enumerate(cols) if first[f"z{i}"] == 0}
+    mean = {c: first[f"m{i}"] for i, c in enumerate(cols)}
+    centred = {c: F.col(c).cast("double") - F.lit(mean[c]) for c in full if mean[c] is not None}
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    aggs = {}
+    for c in centred:
+        aggs[f"s|{c}|{c}"] = F.sum(centred[c] * centred[c])
     for k, (a, b) in enumerate(pairs):
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{k}").alias("corr")))
+        if a in centred and b in centred:
+            if a != b:
+                aggs[f"s|{a}|{b}"] = F.sum(centred[a] * centred[b])
+        else:
+            aggs[f"r|{a}|{b}"] = guarded_corr(F.col(a).cast("double"), F.col(b).cast("double"))
+    names = list(aggs)
+    # One row of sums: its size is set by the number of columns, not by the data.
+    wide = df.agg(*[aggs[k].alias(f"a{i}") for i, k in enumerate(names)]).first()
+    got = {k: wide[f"a{i}"] for i, k in enumerate(names)}
+
+    def value(a: str, b: str):
+        if f"r|{a}|{b}" in got:
+            return got[f"r|{a}|{b}"]
+        sxx, syy = got[f"s|{a}|{a}"], got[f"s|{b}|{b}"]
+        sxy = sxx if a == b else got[f"s|{a}|{b}"]
+        if n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0:
+            return None
+        return sxy / math.sqrt(sxx * syy)
+
+    rows = []
+    for a, b in pairs:
+        v = value(a, b)
+        rows.append((a, b, v))
         if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"r{k}").alias("corr")))
-    return wide.select(_long_form(rows))
+            rows.append((b, a, v))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def equal_width_histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:

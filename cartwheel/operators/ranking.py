@@ -50,3 +50,35 @@ def global_row_number(
         .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col(_LOCAL) + F.lit(1)).cast("long"))
         .drop(_PART, _LOCAL, "_offset")
     )
+
+
+def global_running_sum(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    value: str,
+    name: str = "running",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows up to and including this one, in ``order``.
+
+    ``order`` must be a total order. Rows are range-partitioned, summed within
+    each partition (a window per partition id, so each task holds one range),
+    and offset by the totals of the earlier partitions (one row per partition).
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = reliable_checkpoint(ranged)
+    local = ranged.withColumn(
+        "_local_sum",
+        F.sum(value).over(Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    totals = ranged.groupBy(_PART).agg(F.sum(value).alias("_t"))
+    offsets = totals.select(
+        _PART, F.sum("_t").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_offset")
+    )
+    return (
+        local.join(F.broadcast(offsets), _PART)
+        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_sum"))
+        .drop(_PART, "_local_sum", "_offset")
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.classify import binary_metrics, exact_knn, stratified_folds
 from cartwheel.operators.profile import equal_width_histogram
 from cartwheel.plans.players import robust_scale, split_label
+from cartwheel.session import reliable_checkpoint
 from cartwheel.sources.tables import read_table
 
 KEY = "patient_id"
@@ -167,11 +168,13 @@ def knn_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     test = feats.where(F.col("split") == "test")
     train = feats.where(F.col("split") == "train")
     nn = exact_knn(test, train, KEY, MEASURES, k=k, payload="Outcome")
-    return nn.groupBy(F.col("q").alias(KEY)).agg(F.sum("payload").alias("_pos"), F.count(F.lit(1)).alias("_k")).select(
+    votes = nn.groupBy(F.col("q").alias(KEY)).agg(F.sum("payload").alias("_pos"), F.count(F.lit(1)).alias("_k")).select(
         KEY,
         F.when(F.col("_pos") * 2 > F.col("_k"), 1).otherwise(0).alias("predicted"),
         (F.col("_pos") / F.lit(float(k))).alias("share"),
     )
+    # Materialized once: metrics read the predictions several times.
+    return reliable_checkpoint(votes)
 
 
 def knn_outcome_predictions(spark: SparkSession, root: str) -> DataFrame:

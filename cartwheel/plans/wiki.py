@@ -104,10 +104,22 @@ def wiki_lemmatize(spark: SparkSession, root: str, threshold: int = 1000) -> Dat
 
 
 def prepare(articles: DataFrame, stop_words=DEFAULT_STOP_WORDS, threshold: int = 1000, lemmas: DataFrame | None = None) -> DataFrame:
-    tokens = tokens_of(cleaned(articles), stop_words)
+    """Clean, drop stop words, drop rare words, lemmatise and drop the stray token, with ``text`` re-joined.
+
+    Rare-word removal, lemmatising and the final stray-token drop share one
+    explode and one ordered regroup of the tokens.
+    """
+    tokens = tokens_of(cleaned(articles), stop_words).persist()
     table = lemmas if lemmas is not None else plural_lemmas(tokens)
-    done = lemmatize(drop_rare(tokens, threshold), table).select("id", drop_tokens(F.col("tokens"), [STRAY_TOKEN]).alias("tokens"))
-    return done.withColumn("text", F.array_join("tokens", " "))
+    frequent = term_counts(tokens).where(F.col("count") > threshold).select(F.col("term").alias("token"))
+    kept = (
+        _exploded(tokens)
+        .join(frequent, "token", "left_semi")
+        .join(table.withColumnRenamed("form", "token"), "token", "left")
+        .select("id", "pos", F.coalesce(F.col("lemma"), F.col("token")).alias("token"))
+        .where(F.col("token") != F.lit(STRAY_TOKEN))
+    )
+    return _regroup(tokens, kept).withColumn("text", F.array_join("tokens", " "))
 
 
 def wiki_text_prep(spark: SparkSession, root: str) -> DataFrame:

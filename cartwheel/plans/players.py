@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.hashing import unit_fraction
 from cartwheel.operators import profile as P
-from cartwheel.operators.quantiles import cap, fences
+from cartwheel.operators.quantiles import cap, exact_quantiles_many, fences
 from cartwheel.sources.tables import read_table
 
 KEY = "player_id"
@@ -153,12 +153,15 @@ FROM players"""
 def robust_scale(df: DataFrame, columns, fit_on: DataFrame | None = None) -> DataFrame:
     """``(x - median) / (q75 - q25)``, dividing by 1 when the range is 0; fitted on ``fit_on``."""
     src = fit_on if fit_on is not None else df
-    stats = src.select(F.struct(*[F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(c) for c in columns])).scalar()
+    q = exact_quantiles_many(src, list(columns), [0.25, 0.5, 0.75])
     out = {}
     for c in columns:
-        q = stats.getField(c)
-        rng = q.getItem(2) - q.getItem(0)
-        out[c] = (F.col(c).cast("double") - q.getItem(1)) / F.when(rng == 0, F.lit(1.0)).otherwise(rng)
+        q25, med, q75 = q[c]
+        if med is None:
+            out[c] = F.lit(None).cast("double")
+            continue
+        rng = q75 - q25
+        out[c] = (F.col(c).cast("double") - F.lit(med)) / F.lit(rng if rng != 0 else 1.0)
     return df.withColumns(out)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.classify import binary_metrics, exact_knn, stratified_folds
 from cartwheel.operators.profile import equal_width_histogram
+from cartwheel.operators.quantiles import exact_quantiles_many
 from cartwheel.plans.players import robust_scale, split_label
 from cartwheel.session import reliable_checkpoint
 from cartwheel.sources.tables import read_table
@@ -129,8 +130,8 @@ def one_hot_fixed(label_col: str, values) -> dict:
 def screening_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     """Zeros to missing, median imputation, level labels and dummies, robust scaling."""
     fit_src = zeros_to_null(fit_on if fit_on is not None else df)
-    medians = fit_src.select(F.struct(*[F.percentile(F.col(c), 0.5).alias(c) for c in ZERO_IS_MISSING])).scalar()
-    imputed = zeros_to_null(df).withColumns({c: F.coalesce(F.col(c), medians.getField(c)) for c in ZERO_IS_MISSING})
+    medians = {c: v[0] for c, v in exact_quantiles_many(fit_src, list(ZERO_IS_MISSING), [0.5]).items()}
+    imputed = zeros_to_null(df).withColumns({c: F.coalesce(F.col(c), F.lit(medians[c])) for c in ZERO_IS_MISSING})
     levels = imputed.withColumns(
         {
             "glucose_level": _levels(F.col("Glucose"), GLUCOSE_LEVELS),
@@ -145,7 +146,7 @@ def screening_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFr
     encoded = levels.withColumns(dummies)
     fit_levels = None
     if fit_on is not None:
-        fit_levels = zeros_to_null(fit_on).withColumns({c: F.coalesce(F.col(c), medians.getField(c)) for c in ZERO_IS_MISSING})
+        fit_levels = zeros_to_null(fit_on).withColumns({c: F.coalesce(F.col(c), F.lit(medians[c])) for c in ZERO_IS_MISSING})
     scaled = robust_scale(encoded, MEASURES, fit_on=fit_levels)
     return scaled.select(KEY, *MEASURES, "Outcome", "ever_pregnant", *dummies.keys())
 
@@ -164,7 +165,8 @@ SELECT patient_id, CASE WHEN ('0x' || substr(md5('42:' || CAST(patient_id AS VAR
 
 
 def knn_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    feats = patient_features(spark, root).join(train_test_split(spark, root), KEY)
+    # Materialized once: the neighbour search reads the features several times.
+    feats = reliable_checkpoint(patient_features(spark, root).join(train_test_split(spark, root), KEY))
     test = feats.where(F.col("split") == "test")
     train = feats.where(F.col("split") == "train")
     nn = exact_knn(test, train, KEY, MEASURES, k=k, payload="Outcome")

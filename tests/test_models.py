@@ -97,3 +97,14 @@ def test_demand_validation_beats_series_mean(spark, root):
     term = np.where((v.f == 0) & (v.sales == 0), 0.0, np.abs(v.f - v.sales) / (np.abs(v.f) + np.abs(v.sales)))
     assert 0 <= row["smape"] <= 200
     assert row["smape"] < 200 * term.mean()
+
+
+def test_churn_leaderboard_beats_majority(spark, root):
+    from cartwheel.plans.churn import churn_model_leaderboard
+
+    rows = churn_model_leaderboard(spark, root).collect()
+    share = (pd.read_parquet(root + "/subscribers.parquet").Churn != "Yes").mean()
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5]
+    assert all(0 <= r[m] <= 1 for r in rows for m in ("accuracy", "f1", "roc_auc"))
+    assert max(r["roc_auc"] for r in rows) >= 0.75
+    assert max(r["accuracy"] for r in rows) > share

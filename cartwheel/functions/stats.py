@@ -8,7 +8,6 @@ handful of aggregated rows) and never ships rows to Python.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -124,8 +123,3 @@ def wilson_lower_bound(up: Column, n: Column, z: float = 1.959963984540054) -> C
         F.lit(1.0) + F.lit(z2) / nd
     )
     return F.when(n > 0, bound).otherwise(F.lit(0.0))
-
-
-def percentiles_struct(columns: Sequence[str], probs: Sequence[float]) -> Column:
-    """One struct with the exact (linearly interpolated) percentiles of several columns."""
-    return F.struct(*[F.percentile(F.col(c), list(probs)).alias(c) for c in columns])

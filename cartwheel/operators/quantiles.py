@@ -102,17 +102,6 @@ def quantile_bin(df: DataFrame, column: str, probs: Sequence[float] = QUINTILE_E
     return bin_by_edges(F.col(column), quantile_edges(df, column, probs), len(probs))
 
 
-def fence_struct(column: str, lower: float, upper: float, rounded: bool = False) -> Column:
-    """Aggregate expression: struct(low, up) fences from two quantiles, 1.5 IQR-style."""
-    q = F.percentile(F.col(column), [lower, upper])
-    lo, hi = q.getItem(0), q.getItem(1)
-    low = lo - F.lit(1.5) * (hi - lo)
-    up = hi + F.lit(1.5) * (hi - lo)
-    if rounded:
-        low, up = F.bround(low, 0), F.bround(up, 0)
-    return F.struct(low.alias("low"), up.alias("up"))
-
-
 def fences(
     df: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99, rounded: bool = False
 ) -> Column:

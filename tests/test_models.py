@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from cartwheel.operators.fitting import minimize_penalized_nll, np_lgamma
 from cartwheel.plans.cltv import gamma_gamma_loglik

@@ -6,13 +6,15 @@ measured". Reports state whether they treat those zeros as missing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.classify import binary_metrics, exact_knn, stratified_folds
+from cartwheel.operators.classify import binary_metrics, exact_knn, grouped_binary_metrics, stratified_folds
 from cartwheel.operators.profile import equal_width_histogram
 from cartwheel.operators.quantiles import exact_quantiles_many
 from cartwheel.plans.players import robust_scale, split_label
@@ -189,26 +191,35 @@ def knn_test_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validated_gbt(
-    data: DataFrame, features, label: str, key: str, folds: int = 5, seed: int = 42, max_iter: int = 60, max_depth: int = 3
+    data: DataFrame, features, label: str, key: str, folds: int = 5, seed: int = 42, max_iter: int = 60, max_depth: int = 3,
+    parallelism: int = 5,
 ) -> DataFrame:
-    """Mean accuracy, F1 and ROC AUC of a boosted-tree classifier over stratified folds."""
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        stratified_folds(data, key, label, folds, seed)
-    ).select(key, label, "fold", "features")
-    assembled = assembled.persist()
-    per_fold = []
-    for f in range(folds):
+    """Mean accuracy, F1 and ROC AUC of a boosted-tree classifier over stratified folds.
+
+    Fold fits are independent Spark jobs submitted concurrently; all folds are
+    scored into one materialized table and their metrics computed in one pass.
+    """
+    assembled = reliable_checkpoint(
+        VectorAssembler(inputCols=list(features), outputCol="features")
+        .transform(stratified_folds(data, key, label, folds, seed))
+        .select(key, label, "fold", "features")
+    )
+
+    def fit_and_score(f: int) -> DataFrame:
         gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=0.1, seed=seed)
         model = gbt.fit(assembled.where(F.col("fold") != f))
-        scored = model.transform(assembled.where(F.col("fold") == f)).withColumn(
-            "_score", F.get(vector_to_array("probability"), 1)
+        return model.transform(assembled.where(F.col("fold") == f)).select(
+            "fold", label, F.col("prediction").cast("double").alias("prediction"), F.get(vector_to_array("probability"), 1).alias("_score")
         )
-        per_fold.append(binary_metrics(scored, "prediction", label, "_score").withColumn("fold", F.lit(f)))
-    allf = per_fold[0]
-    for m in per_fold[1:]:
-        allf = allf.unionByName(m)
-    res = allf.agg(F.avg("accuracy").alias("accuracy"), F.avg("f1").alias("f1"), F.avg("roc_auc").alias("roc_auc"))
-    out = res.select(
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(fit_and_score, range(folds)))
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    per_fold = grouped_binary_metrics(reliable_checkpoint(scored), ["fold"], "prediction", label, "_score")
+    res = per_fold.agg(F.avg("accuracy").alias("accuracy"), F.avg("f1").alias("f1"), F.avg("roc_auc").alias("roc_auc"))
+    return res.select(
         F.inline(
             F.array(
                 F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
@@ -217,7 +228,6 @@ def cross_validated_gbt(
             )
         )
     )
-    return out
 
 
 def diabetes_outcome_model(spark: SparkSession, root: str, folds: int = 5, seed: int = 42) -> DataFrame:

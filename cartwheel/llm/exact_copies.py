@@ -147,10 +147,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Different texts behind one fingerprint: none are expected, any number is handled.
     collisions = compared.where("low != high").select(*key, F.lit(True).alias("collides")).distinct()
     members = write_table(
-        digests.join(collisions, key, "left")
-        .withColumn("variant", F.when(F.col("collides"), F.col("text_sha256")).otherwise(F.lit("")))
-        .groupBy(*key, "variant", "doc_id")
-        .agg(F.first("text_sha256").alias("text_sha256")),
+        digests.groupBy(*key, "doc_id", "text_sha256")
+        .count()
+        .join(collisions, key, "left")
+        .select(*key, F.when(F.col("collides"), F.col("text_sha256")).otherwise(F.lit("")).alias("variant"), "doc_id", "text_sha256"),
         "copy-members",
     )
     key = [*key, "variant"]

@@ -18,6 +18,11 @@ DEFAULT_STOP_WORDS = ("the", "of", "and", "in", "to", "is", "was", "it", "for",
 STRAY_TOKEN = "â"
 
 
+def trim_spaces(text: Column) -> Column:
+    """Remove white space of every kind from both ends."""
+    return F.regexp_replace(text, rf"^[{WHITESPACE}]+|[{WHITESPACE}]+$", "")
+
+
 def clean_text(text: Column) -> Column:
     """Lower-case, delete punctuation, then delete decimal digits; nothing becomes a space."""
     return F.regexp_replace(F.regexp_replace(F.lower(text), NOT_WORD_OR_SPACE, ""), DECIMAL_DIGIT, "")

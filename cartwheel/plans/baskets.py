@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.quantiles import cap_columns
-from cartwheel.session import write_table
+from cartwheel.session import reliable_checkpoint, write_table
 from cartwheel.sources.tables import read_table
 
 LINE_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
@@ -85,30 +85,22 @@ BASKET_ITEMS_SQL = _CLEAN_SQL + """
 SELECT invoice, stock_code FROM c WHERE country = 'Germany' GROUP BY 1, 2 HAVING sum(quantity) > 0"""
 
 
-MAX_ENUMERATED_SETS = 10**9
-
-
 def mine_itemsets(pairs: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Frequent item sets (items sorted ascending, size, support) by parallel FP-growth.
 
-    When the support floor is below two baskets, every subset of every basket
-    is frequent and the answer has ``sum(2^size - 1)`` rows; if that exceeds
-    ``MAX_ENUMERATED_SETS`` the job stops with an error instead of running forever.
+    A set must be bought in at least two baskets, whatever the support floor:
+    with few baskets, every subset of every basket would qualify otherwise.
     """
-    baskets = pairs.groupBy("invoice").agg(F.collect_set("stock_code").alias("items"))
-    stats = baskets.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("k")).first()
-    n_baskets, widest = stats["n"] or 0, stats["k"] or 0
-    if n_baskets and math.ceil(min_support * n_baskets) < 2 and widest > math.log2(MAX_ENUMERATED_SETS):
-        raise ValueError(
-            f"support {min_support} of {n_baskets} baskets admits single-basket item sets; "
-            f"a {widest}-item basket alone has 2^{widest} - 1 subsets. Raise min_support."
-        )
-    n = F.lit(n_baskets)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets.select(
+    baskets = reliable_checkpoint(pairs.groupBy("invoice").agg(F.collect_set("stock_code").alias("items")))
+    n = baskets.count()
+    least = max(2, math.ceil(min_support * n - 1e-9))
+    # Half a basket less than the floor, so that rounding cannot move it.
+    support = min(1.0, (least - 0.5) / max(n, 1))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
+    return model.freqItemsets.where(F.col("freq") >= least).select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("n_items"),
-        (F.col("freq") / n).alias("support"),
+        (F.col("freq") / F.lit(max(n, 1))).alias("support"),
     )
 
 
@@ -265,3 +257,26 @@ def approx_quantile_summary(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(approx_quantiles(lines, "price", "retail_lines.price"))
         .unionByName(approx_quantiles(ratings, "rating", "ratings.rating"))
     )
+
+
+def retail_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-purchase month's customers that buy again in every later month, and their spend."""
+    lines = clean_retail_lines(spark, root).select(
+        "customer_id", F.trunc("invoice_date", "month").alias("month"), (F.col("quantity") * F.col("price")).alias("revenue")
+    )
+    # One row per customer and month serves both the cohorts and their activity.
+    active = reliable_checkpoint(lines.groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue")))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    number = F.round(F.months_between("month", "cohort_month")).cast("int")
+    bought = active.join(first, "customer_id").groupBy("cohort_month", number.alias("month_number")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue")
+    )
+    last = active.select(F.max("month")).scalar()
+    months = F.sequence(F.lit(0), F.round(F.months_between(last, F.col("cohort_month"))).cast("int"))
+    every = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers")).withColumn("month_number", F.explode(months))
+    return every.join(bought, ["cohort_month", "month_number"], "left").select(
+        "cohort_month", "month_number", "customers",
+        F.coalesce("active_customers", F.lit(0).cast("long")).alias("active_customers"),
+        (F.coalesce("active_customers", F.lit(0)) / F.col("customers")).alias("retention"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )

@@ -8,8 +8,10 @@ rows; predictions are column formulas using the fitted parameters as literals.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from cartwheel.operators.fitting import minimize_penalized_nll, np_lgamma
 from cartwheel.operators.quantiles import QUARTILE_EDGES, cap_columns, quantile_bin
@@ -72,29 +74,30 @@ def bgnbd_loglik(d: dict[str, np.ndarray], p: dict[str, float]) -> np.ndarray:
     return a1 + a2 + hi + np.log(np.exp(a3 - hi) + np.exp(a4 - hi))
 
 
-def fit_bgnbd(inputs: DataFrame, penalizer: float = 0.001, positive_recency_only: bool = False) -> dict[str, float]:
+def repeat_orders() -> Column:
+    """x of the purchase model: the order count, or 0 where all orders fall on one day."""
+    return F.when(F.col("recency_weekly") > 0, F.col("frequency")).otherwise(0.0)
+
+
+def fit_bgnbd(inputs: DataFrame, penalizer: float = 0.001) -> dict[str, float]:
     """Fit r, alpha, a, b; times are divided by max(T) while fitting and alpha is scaled back.
 
-    Rows with several orders but zero recency (all orders on the first day)
-    make the likelihood unbounded as alpha goes to 0, so the fit then stops at
-    that boundary. ``positive_recency_only`` leaves those rows out of the fit.
+    Raises if the search ends without a minimum.
     """
-    if positive_recency_only:
-        inputs = inputs.where(F.col("recency_weekly") > 0)
     scale = inputs.select(F.max("t_weekly")).first()[0]
     data = (
         inputs.groupBy(
-            F.col("frequency").alias("x"),
+            repeat_orders().alias("x"),
             (F.col("recency_weekly") / scale).alias("tx"),
             (F.col("t_weekly") / scale).alias("T"),
         )
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
         .persist()
     )
-    params, _ = minimize_penalized_nll(
-        data, bgnbd_loglik, ["r", "alpha", "a", "b"], penalizer
-    )
+    params, report = minimize_penalized_nll(data, bgnbd_loglik, ["r", "alpha", "a", "b"], penalizer)
     data.unpersist()
+    if report["at_boundary"] or not report["grad_norm"] < 1e-4:
+        raise RuntimeError(f"the purchase model did not converge: {report}")
     params["alpha"] *= scale
     return params
 
@@ -129,27 +132,35 @@ def gamma_gamma_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(p["p"], p["q"], p["v"])], "p double, q double, v double")
 
 
-def hyp2f1(a: Column, b: Column, c: Column, z: Column, terms: int = 400) -> Column:
-    """Gauss hypergeometric series for |z| < 1, summed term by term inside the JVM."""
-    init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
+def purchases_ahead(t: float, x: np.ndarray, tx: np.ndarray, T: np.ndarray, p: dict[str, float]) -> np.ndarray:
+    """Expected number of purchases in the next ``t`` weeks, one value per shopper.
 
-    def step(acc, k):
-        kd = k.cast("double")
-        t = acc["t"] * (a + kd - 1) * (b + kd - 1) / ((c + kd - 1) * kd) * z
-        return F.struct(t.alias("t"), (acc["s"] + t).alias("s"))
+    The hypergeometric factor is used in its transformed form, whose parameters
+    stay small for shoppers with many orders, and summed until it no longer changes.
+    """
+    r, alpha, a, b = p["r"], p["alpha"], p["a"], p["b"]
+    z = t / (alpha + T + t)
+    one, two, three = a + b - 1 - r, a - 1, a + b + x - 1
+    term = np.ones_like(z)
+    total, k = term.copy(), 0
+    while np.any(np.abs(term) > 1e-15 * np.abs(total)):
+        term = term * (one + k) * (two + k) / ((three + k) * (k + 1)) * z
+        total += term
+        k += 1
+    h = (1 - z) ** (a - 1) * total
+    alive = np.where(x > 0, a / np.where(x > 0, b + x - 1, 1.0) * ((alpha + T) / (alpha + tx)) ** (r + x), 0.0)
+    return three / (a - 1) * (1 - h) / (1 + alive)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(terms)), init, step)["s"]
 
+def expected_purchases(weeks: list[float], x: Column, tx: Column, T: Column, p: dict[str, float]) -> Column:
+    """Expected purchases within each of ``weeks`` from now, as an array."""
 
-def expected_purchases(t: Column | float, x: Column, tx: Column, T: Column, p: dict[str, float]) -> Column:
-    """BG/NBD expected number of purchases in the next ``t`` weeks."""
-    r, alpha, a, b = (F.lit(p[k]) for k in ("r", "alpha", "a", "b"))
-    t = t if isinstance(t, Column) else F.lit(float(t))
-    z = t / (alpha + T + t)
-    h = F.pow((alpha + T) / (alpha + T + t), r + x) * hyp2f1(r + x, b + x, a + b + x - 1, z)
-    num = (a + b + x - 1) / (a - 1) * (F.lit(1.0) - h)
-    den = F.lit(1.0) + F.when(x > 0, a / (b + x - 1) * F.pow((alpha + T) / (alpha + tx), r + x)).otherwise(0.0)
-    return F.when(t > 0, num / den).otherwise(F.lit(0.0))
+    @pandas_udf("array<double>")
+    def predict(x: pd.Series, tx: pd.Series, T: pd.Series) -> pd.Series:
+        x, tx, T = (c.to_numpy(dtype=float) for c in (x, tx, T))
+        return pd.Series(list(np.column_stack([purchases_ahead(t, x, tx, T, p) for t in weeks])))
+
+    return predict(x.cast("double"), tx.cast("double"), T.cast("double"))
 
 
 def expected_order_value(x: Column, m: Column, g: dict[str, float]) -> Column:
@@ -158,16 +169,17 @@ def expected_order_value(x: Column, m: Column, g: dict[str, float]) -> Column:
 
 
 def lifetime_value(inputs: DataFrame, bg: dict[str, float], gg: dict[str, float], months: int = 6, discount: float = 0.01) -> DataFrame:
-    x, tx, T = F.col("frequency"), F.col("recency_weekly"), F.col("t_weekly")
-    profit = expected_order_value(x, F.col("monetary_avg"), gg)
-    clv = F.lit(0.0)
-    for i in range(1, months + 1):
-        gain = expected_purchases(WEEKS_PER_MONTH * i, x, tx, T, bg) - expected_purchases(WEEKS_PER_MONTH * (i - 1), x, tx, T, bg)
-        clv = clv + profit * gain / (1.0 + discount) ** i
-    return inputs.select(
+    ends = [WEEKS_PER_MONTH * i for i in range(1, months + 1)]
+    predicted = inputs.withColumn(
+        "_n", expected_purchases([12.0, 24.0, *ends], repeat_orders(), F.col("recency_weekly"), F.col("t_weekly"), bg)
+    )
+    profit = expected_order_value(F.col("frequency"), F.col("monetary_avg"), gg)
+    until = [F.lit(0.0), *(F.col("_n")[i + 2] for i in range(months))]
+    clv = sum((profit * (until[i] - until[i - 1]) / (1.0 + discount) ** i for i in range(1, months + 1)), F.lit(0.0))
+    return predicted.select(
         "master_id",
-        expected_purchases(12.0, x, tx, T, bg).alias("expected_purchases_12w"),
-        expected_purchases(24.0, x, tx, T, bg).alias("expected_purchases_24w"),
+        F.col("_n")[0].alias("expected_purchases_12w"),
+        F.col("_n")[1].alias("expected_purchases_24w"),
         profit.alias("expected_average_profit"),
         clv.alias("clv_6m"),
     )

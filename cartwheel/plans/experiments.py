@@ -140,7 +140,7 @@ def shapiro_wilk_by(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
     sg_small = F.exp(1.3822 - 0.77857 * nd + 0.062767 * nd * nd - 0.0020322 * F.pow(nd, 3))
     z_small = (-F.log(gamma - F.log(1 - F.col("W"))) - mu_small) / sg_small
     out = agg.withColumn("W", w)
-    p = F.when((n >= 12) & (n <= 5000), normal_upper_p(z_big)).when((n >= 4) & (n < 12), normal_upper_p(z_small))
+    p = F.when(n >= 12, normal_upper_p(z_big)).when((n >= 4) & (n < 12), normal_upper_p(z_small))
     return out.select(*groups, "n", "W", F.when(F.col("W") < 1, p).otherwise(F.when(F.col("W").isNotNull(), F.lit(1.0))).alias("p_value"))
 
 
@@ -163,7 +163,7 @@ def ab_test_report(spark: SparkSession, root: str, metric: str = "Purchase", alp
     normal = (F.col("shapiro_p_control") >= alpha) & (F.col("shapiro_p_test") >= alpha)
     return rep.select(
         "experiment_id", "n_control", "n_test", "mean_control", "mean_test",
-        "shapiro_p_control", "shapiro_p_test", F.coalesce(normal, F.lit(False)).alias("normal"),
+        "shapiro_p_control", "shapiro_p_test", normal.alias("normal"),
         "levene_p", F.coalesce(F.col("levene_p") >= alpha, F.lit(False)).alias("equal_variance"),
         "t", F.col("p_value").alias("t_p_value"),
         F.when(F.col("p_value").isNull(), "undetermined")

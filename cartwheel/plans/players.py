@@ -97,12 +97,12 @@ def fill_group_median(df: DataFrame, value: str, groups: list[str], out: str) ->
 
 def impute_group_median(spark: SparkSession, root: str) -> DataFrame:
     filled = fill_group_median(_players(spark, root), "Salary", ["Division", "NewLeague"], "salary_filled")
-    return filled.select(KEY, "Division", "NewLeague", "salary_filled", F.col("Salary").isNull().alias("imputed"))
+    return filled.select(KEY, "Division", "NewLeague", "salary_filled", (F.col("Salary").isNull() & F.col("salary_filled").isNotNull()).alias("imputed"))
 
 
 IMPUTE_GROUP_MEDIAN_SQL = """
 WITH m AS (SELECT Division, NewLeague, quantile_cont(Salary, 0.5) AS med FROM players GROUP BY 1, 2)
-SELECT p.player_id, p.Division, p.NewLeague, coalesce(p.Salary, m.med) AS salary_filled, p.Salary IS NULL AS imputed
+SELECT p.player_id, p.Division, p.NewLeague, coalesce(p.Salary, m.med) AS salary_filled, p.Salary IS NULL AND m.med IS NOT NULL AS imputed
 FROM players p LEFT JOIN m ON p.Division IS NOT DISTINCT FROM m.Division AND p.NewLeague IS NOT DISTINCT FROM m.NewLeague"""
 
 # Right-closed experience bins on Years: (0, 3], (3, 6], (6, 11], (11, 25].

@@ -172,9 +172,9 @@ def knn_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     test = feats.where(F.col("split") == "test")
     train = feats.where(F.col("split") == "train")
     nn = exact_knn(test, train, KEY, MEASURES, k=k, payload="Outcome")
-    votes = nn.groupBy(F.col("q").alias(KEY)).agg(F.sum("payload").alias("_pos"), F.count(F.lit(1)).alias("_k")).select(
+    votes = nn.groupBy(F.col("q").alias(KEY)).agg(F.sum("payload").alias("_pos")).select(
         KEY,
-        F.when(F.col("_pos") * 2 > F.col("_k"), 1).otherwise(0).alias("predicted"),
+        F.when(F.col("_pos") * 2 > k, 1).otherwise(0).alias("predicted"),
         (F.col("_pos") / F.lit(float(k))).alias("share"),
     )
     # Materialized once: metrics read the predictions several times.

@@ -27,7 +27,7 @@ JOBS = {
     ],
     "cartwheel.plans.churn": [
         "invalid_numbers", "box_summary", "density_curve", "column_roles", "category_summary",
-        "category_target_summary", "subscriber_features", "churn_segment_rates",
+        "category_target_summary", "subscriber_features", "churn_segment_rates", "churn_senior_segments", "rename_by_pattern",
     ],
     "cartwheel.plans.movies": ["popular_movie_ratings", "sample_target_users", "seed_movie"],
     "cartwheel.plans.reviews": [
@@ -36,7 +36,7 @@ JOBS = {
     "cartwheel.plans.wiki": ["wiki_text_clean", "wiki_tokens", "wiki_rare_word_drop"],
     "cartwheel.plans.cltv": ["cltv_inputs"],
     "cartwheel.plans.segments": ["segmentation_features"],
-    "cartwheel.plans.demand": ["demand_panel", "demand_naive_smape"],
+    "cartwheel.plans.demand": ["demand_panel", "demand_naive_smape", "sales_rolling_means", "sales_by_calendar"],
     "cartwheel.streaming.rating_stats": ["movie_rating_stats_stream"],
     "cartwheel.streaming.customer_totals": ["retail_stream_customer_totals"],
 }

@@ -31,6 +31,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def durable_dir(spark: SparkSession) -> str:
+    """A shared folder with the same path in every application, for work that a later run resumes."""
+    for key in (OUTPUT_DIR_KEY, "spark.checkpoint.dir"):
+        configured = spark.conf.get(key, None)
+        if configured:
+            return configured.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def output_dir(spark: SparkSession) -> str:
     """Folder under which jobs write their result tables."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)

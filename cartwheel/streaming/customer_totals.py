@@ -2,7 +2,7 @@
 
 Identical lines count once even when copies arrive in different batches: the
 stream de-duplicates whole lines against its state store. Each micro-batch
-appends its new distinct lines to a line store (one folder per batch id) and
+appends its new distinct lines to a line store (one folder per batch) and
 recomputes the totals of just the customers it touched from their stored
 lines, upserting them into a versioned totals table. Batches replayed after a
 restart are recognised by their id and applied once.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.tables import SCHEMAS, schema_of, table_path
-from cartwheel.streaming.upsert import _fs, completed_versions, file_stream, latest, stream_home, upsert_batch
+from cartwheel.streaming.upsert import completed_versions, file_stream, latest, new_version, read_through, stream_home, upsert_batch
 
 TOTALS_SCHEMA = (
     "customer_id double, invoices bigint, cancelled_invoices bigint, lines bigint, net_quantity bigint, "
@@ -37,15 +37,16 @@ def customer_totals_of(lines: DataFrame) -> DataFrame:
 
 def _apply(batch: DataFrame, batch_id: int, line_store: str, totals: str) -> None:
     spark = batch.sparkSession
-    if any(v == batch_id for v, _ in completed_versions(spark, totals)):
+    if batch_id in dict(completed_versions(spark, line_store)):
+        read_through(batch)  # the same lines were stored before a restart
+    else:
+        batch.write.mode("errorifexists").parquet(new_version(line_store, batch_id))
+    if batch_id in dict(completed_versions(spark, totals)):
         return
-    fs, _, jvm = _fs(spark, line_store)
-    folder = f"{line_store}/batch={batch_id:012d}"
-    done = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    if not fs.exists(done):
-        batch.write.mode("errorifexists").parquet(folder)
-    stored = spark.read.schema(schema_of("retail_lines")).parquet(line_store)
-    touched = batch.select("customer_id").distinct()
+    folders = dict(completed_versions(spark, line_store))
+    schema = schema_of("retail_lines")
+    touched = spark.read.schema(schema).parquet(folders[batch_id]).select("customer_id").distinct()
+    stored = spark.read.schema(schema).parquet(*folders.values())
     changed = customer_totals_of(stored.join(touched, "customer_id", "left_semi"))
     upsert_batch(changed, batch_id, totals, ["customer_id"])
 

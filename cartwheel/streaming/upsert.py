@@ -2,9 +2,14 @@
 
 Without a transactional table format, an upsert writes a complete new
 snapshot per batch into ``<table>/v<batch id>-<token>`` and marks it done with
-Spark's ``_SUCCESS`` file. Readers take the highest completed batch. A batch
-that is replayed after a restart finds its snapshot already completed and is
-skipped, so each batch is applied exactly once. Paths go through Hadoop's
+Spark's ``_SUCCESS`` file. Readers take the highest completed batch. Every
+attempt writes to a folder of its own, so what a crash left half-written is
+never read and never in the way.
+
+A batch replayed after a restart is always read to its end, because Spark then
+expects its state to be committed again, but a snapshot that is already complete
+stays as it is. The stream's checkpoint lies beside its table, so both are found
+again by a new application, or are lost together. Paths go through Hadoop's
 FileSystem API, so the same code runs on HDFS, object stores or local disk.
 """
 
@@ -15,7 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.session import checkpoint_dir, output_dir
+from cartwheel.session import durable_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,12 +30,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """Stable (checkpoint, table) folders for one job over one source, so a rerun resumes."""
+    """(checkpoint, table) folders of one job over one source, the same in every application."""
     key = hashlib.md5(source.encode("utf-8")).hexdigest()[:16]
-    return (
-        f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{key}",
-        f"{output_dir(spark)}/{name}/{key}",
-    )
+    home = f"{durable_dir(spark)}/streams/{name}/{key}"
+    return f"{home}/checkpoint", f"{home}/table"
+
+
+def read_through(batch: DataFrame) -> None:
+    """Run a batch without keeping its rows, so that its state is committed."""
+    batch.write.format("noop").mode("overwrite").save()
 
 
 def completed_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
@@ -48,6 +56,11 @@ def completed_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]
     return sorted(out)
 
 
+def new_version(table: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at one batch."""
+    return f"{table}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def latest(spark: SparkSession, table: str, schema) -> DataFrame:
     versions = completed_versions(spark, table)
     if not versions:
@@ -60,14 +73,15 @@ def upsert_batch(changed: DataFrame, batch_id: int, table: str, keys: list[str])
     spark = changed.sparkSession
     versions = completed_versions(spark, table)
     if any(v == batch_id for v, _ in versions):
-        return  # this batch was applied before a restart
+        read_through(changed)
+        return
     prior = [p for v, p in versions if v < batch_id]
     if prior:
         old = spark.read.schema(changed.schema).parquet(prior[-1])
         merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
     else:
         merged = changed
-    merged.write.mode("errorifexists").parquet(f"{table}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    merged.write.mode("errorifexists").parquet(new_version(table, batch_id))
 
 
 def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:

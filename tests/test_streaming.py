@@ -1,10 +1,14 @@
 """Streaming jobs: results over several batches and a restart equal a batch aggregate."""
 
+import glob
 import os
+import subprocess
+import sys
 import tempfile
 
 import duckdb
 import pandas as pd
+import pytest
 
 from cartwheel.streaming.customer_totals import RETAIL_STREAM_CUSTOMER_TOTALS_SQL, TOTALS_SCHEMA, run_customer_totals
 from cartwheel.streaming.rating_stats import MOVIE_RATING_STATS_STREAM_SQL, STATS_SCHEMA, run_rating_stats
@@ -47,3 +51,42 @@ def test_customer_totals_count_copies_once_across_batches(spark):
     con = duckdb.connect()
     _view(con, "retail_lines", folder)
     assert_same(latest(spark, totals, TOTALS_SCHEMA), con, RETAIL_STREAM_CUSTOMER_TOTALS_SQL)
+
+
+RESUME = """
+import sys
+from pyspark.sql import SparkSession
+from cartwheel.streaming import customer_totals, rating_stats
+job, source, shared = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
+         .config("spark.sql.session.timeZone", "UTC").config("spark.checkpoint.dir", shared).getOrCreate())
+run = {"ratings": rating_stats.run_rating_stats, "retail_lines": customer_totals.run_customer_totals}[job]
+print("TABLE", run(spark, source))
+"""
+
+
+@pytest.mark.parametrize("name", ["ratings", "retail_lines"])
+def test_new_application_resumes_after_a_crash(spark, name):
+    folder, shared = tempfile.mkdtemp(prefix="crash-source-"), tempfile.mkdtemp(prefix="crash-shared-")
+    _split(name, folder, 2)
+
+    def application() -> str:
+        run = subprocess.run([sys.executable, "-c", RESUME, name, folder, shared], capture_output=True, text=True, timeout=200)
+        assert run.returncode == 0, run.stderr[-2000:]
+        return run.stdout.split("TABLE ")[1].strip()
+
+    table = application()
+    # The crash came between writing the last snapshot and committing its batch, and left a half-written folder.
+    for commit in (f for f in glob.glob(f"{shared}/streams/*/*/checkpoint/commits/*1") + glob.glob(f"{shared}/streams/*/*/checkpoint/commits/.*1.crc")):
+        os.remove(commit)
+    os.makedirs(f"{table}/v000000000002-broken00")
+    extra = pd.read_parquet(os.path.join(folder, "part-0.parquet")).head(150)
+    extra.to_parquet(os.path.join(folder, "part-9.parquet"), index=False)
+    assert application() == table
+    con = duckdb.connect()
+    _view(con, name, folder)
+    if name == "ratings":
+        got = latest(spark, table, STATS_SCHEMA).selectExpr("movieId", "n_ratings", "rating_sum / n_ratings AS mean_rating", "last_rated")
+        assert_same(got, con, MOVIE_RATING_STATS_STREAM_SQL)
+    else:
+        assert_same(latest(spark, table, TOTALS_SCHEMA), con, RETAIL_STREAM_CUSTOMER_TOTALS_SQL)

@@ -23,7 +23,7 @@ MAX_REPEATED_SHARE = 0.5
 # A line in more different texts of one host than this is template text.
 MAX_TEXTS_PER_HOST = 20
 # A document is depleted when more than this share of its characters is template text.
-MAX_TEMPLATE_SHARE = 0.5
+MAX_TEMPLATE_SHARE = 0.8
 
 SPACE_RUN = r"[ \t\n\x0B\f\r]+"
 SYMBOL = r"[#*$%&|<>]"

@@ -47,7 +47,7 @@ def test_template_lines_deplete_a_document(spark):
     copied = fresh(90)
     rows += [(300 + i, copied, "shop") for i in range(40)]  # copies are no template
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    out = {r["doc_id"]: r for r in line_frequency.judge_lines(docs).collect()}
+    out = {r["doc_id"]: r for r in line_frequency.judge_lines(docs, max_template_share=0.5).collect()}
     assert {i for i, r in out.items() if not r["kept"]} == set(range(30))
     assert out[3]["template_lines"] == [0] and out[200]["template_lines"] == []
     left = spark.createDataFrame([("a\nb\nc", [0, 2])], "text string, n array<int>").select(line_frequency.drop_lines(F.col("text"), F.col("n")))

@@ -62,3 +62,19 @@ def test_item_sets_need_two_baskets(spark):
 
 def test_names_with_the_pattern_get_no_flag(spark):
     assert churn.flag_names(spark.range(1).selectExpr("id AS phone_no", "id AS tenure", "id AS Note")).columns == ["PHONE_NO", "TENURE_FLAG", "NOTE_FLAG"]
+
+
+def test_cohorts_match_plain_counting(spark, root):
+    lines = baskets.clean_retail_lines(spark, root).select("customer_id", "invoice_date", "quantity", "price").toPandas()
+    month = lines.invoice_date.dt.year * 12 + lines.invoice_date.dt.month
+    first = month.groupby(lines.customer_id).transform("min")
+    lines = lines.assign(cohort=first, number=month - first, revenue=lines.quantity * lines.price)
+    active = lines.groupby(["cohort", "number"]).agg(n=("customer_id", "nunique"), revenue=("revenue", "sum"))
+    sizes = active.n.xs(0, level="number")
+    rows = baskets.retail_cohort_retention(spark, root).collect()
+    assert len(rows) == sum(month.max() - c + 1 for c in sizes.index)
+    for r in rows:
+        key = (r["cohort_month"].year * 12 + r["cohort_month"].month, r["month_number"])
+        n, revenue = active.loc[key] if key in active.index else (0, 0.0)
+        assert (r["customers"], r["active_customers"]) == (sizes[key[0]], n)
+        assert r["retention"] == pytest.approx(n / sizes[key[0]]) and r["revenue"] == pytest.approx(revenue, abs=1e-6)

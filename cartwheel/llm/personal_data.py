@@ -18,8 +18,10 @@ patterns themselves.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -279,6 +281,8 @@ def find_spans(field: Field, texts: list[str]) -> list[list[tuple[str, int, int,
     out = []
     for t, text in enumerate(texts):
         spans = [(*span, True) for span in pattern_spans(text)]
+        taken = sorted(span[1:3] for span in spans)
+        reach = list(accumulate((end for _, end in taken), max))
         a, b = first[t], first[t + 1]
         while a < b:
             kind, stop = labels[a], a + 1
@@ -286,7 +290,8 @@ def find_spans(field: Field, texts: list[str]) -> list[list[tuple[str, int, int,
             while stop < b and kind == 4 and labels[stop] == kind and graph.start[stop] - graph.end[stop - 1] == 1:
                 stop += 1
             start, end = int(graph.start[a]), int(graph.end[stop - 1])
-            if kind and _valid(KINDS[kind - 1], text[start:end]) and not any(s < end and e > start for _, s, e, _ in spans):
+            before = bisect_left(taken, (end,))  # pattern spans that begin before this one ends
+            if kind and _valid(KINDS[kind - 1], text[start:end]) and (not before or reach[before - 1] <= start):
                 spans.append((KINDS[kind - 1], start, end, False))
             a = stop
         out.append(sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])))

@@ -1,10 +1,11 @@
 """Chat transcripts as one marked-up text that reads back without loss.
 
 A turn is written as ``<|im_start|>role<|im_sep|>text<|im_end|>``. Each rendered
-turn is parsed again and compared with its source. Where they differ, because the
-text holds something that looks like markup, its control strings are escaped: a
-backslash goes between ``<`` and ``|``, one more than are there already. The
-parser takes one off again. A turn that still differed would stop the job.
+turn is parsed again and compared with its source. The grammar allows every mark
+once per turn, so a text that holds any mark, even a lone ``<|im_end|>``, does not
+read back. Its control strings are then escaped: a backslash goes between ``<``
+and ``|``, one more than are there already. The parser takes one off again. A turn
+that still differed would stop the job.
 
 Only DataFrame expressions are used.
 """
@@ -34,20 +35,27 @@ def render(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit(SEPARATOR), text, F.lit(END))
 
 
-def _before_end(text: Column) -> Column:
-    """The text before the closing mark; null, which equals no source text, where the mark is missing."""
-    return F.when(text.endswith(END), F.regexp_replace(text, r"<\|im_end\|>\z", ""))
+def parse(formatted: Column) -> Column:
+    """The turns, as an array of (role, text), of any number of rendered turns.
 
+    A turn whose marks are missing, repeated or out of order has a null text,
+    which equals no source text.
+    """
+
+    def turn(role: Column, rest: Column, well_formed: Column) -> Column:
+        return F.struct(
+            unescape(role).alias("role"),
+            F.when(well_formed & (F.size(rest) == 2) & (rest[1] == ""), unescape(rest[0])).alias("text"),
+        )
 
-def parse(formatted: Column) -> Column:
-    """The turns, as an array of (role, text), of any number of rendered turns."""
     return F.transform(
         # What stands before the first mark is no turn.
         F.filter(F.split(formatted, r"<\|im_start\|>"), lambda _, i: i > 0),
-        lambda turn: bind(
-            F.split(turn, r"<\|im_sep\|>", 2),
-            lambda parts: F.struct(
-                unescape(parts[0]).alias("role"), unescape(_before_end(F.get(parts, F.lit(1)))).alias("text")
+        lambda marked: bind(
+            F.split(marked, r"<\|im_sep\|>"),
+            lambda parts: bind(
+                F.split(F.get(parts, F.lit(1)), r"<\|im_end\|>"),
+                lambda rest: turn(parts[0], rest, (F.size(parts) == 2) & ~parts[0].contains(END)),
             ),
         ),
     )

@@ -75,6 +75,31 @@ def test_chats_read_back(spark):
     assert chat_format.format_chats(turns.limit(0)).count() == 0
 
 
+def test_no_mark_stays_inside_a_text(spark):
+    # Made-up turns that each hold a single mark.
+    rows = [(c, t, role, f"a{mark}b") for c, mark in enumerate(["<|im_end|>", "<|im_sep|>", "<|im_start|>"]) for t, role in enumerate(["user", "assistant"])]
+    out = chat_format.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    for r in out.withColumn("turns", chat_format.parse(F.col("formatted"))).collect():
+        assert [r["formatted"].count(m) for m in ("<|im_start|>", "<|im_sep|>", "<|im_end|>")] == [2, 2, 2]
+        assert [(t["role"], t["text"]) for t in r["turns"]] == [x[2:] for x in rows if x[0] == r["conv_id"]]
+
+
+def test_added_spans_never_overlap_patterns():
+    rng = random.Random(11)
+    # Made-up numbers and addresses, and a field that calls every token a phone number.
+    parts = ["+1 555 123 4567 ", "5551234567 ", "(555) 123-4567 ", "a@b.example ", "10.0.0.1 ", "4111 1111 1111 1111 ", "word "]
+    field = personal_data.Field(np.eye(30, 5, 4) * 9, np.zeros((5, 5)), np.zeros((5, 5)))
+    added = 0
+    for _ in range(300):
+        spans = personal_data.find_spans(field, ["".join(rng.choice(parts) for _ in range(12))])[0]
+        base = [s for s in spans if s[3]]
+        for _, start, end, own in spans:
+            if not own:
+                added += 1
+                assert not any(s < end and e > start for _, s, e, _ in base)
+    assert added
+
+
 def plain_patterns(text):
     """The four patterns, applied directly."""
     digits = lambda s: re.sub(r"[^0-9]", "", s)

@@ -64,18 +64,6 @@ def bin_by_edges(value: Column, edges: Column, n_edges: int) -> Column:
     return F.when(value.isNotNull(), out)
 
 
-def rank_bin(rank: Column, n: Column, bins: int) -> Column:
-    """Quantile bin of a rank 1..n, in exact integer arithmetic.
-
-    With edges at the ``k/bins`` quantiles of 1..n, the number of edges below
-    ``rank`` is ``ceil(bins (rank - 1) / (n - 1)) - 1``, floored at 0.
-    """
-    num = F.lit(bins).cast("long") * (rank.cast("long") - F.lit(1))
-    den = n.cast("long") - F.lit(1)
-    ceil_div = F.when(den <= 0, F.lit(0)).otherwise(F.floor(F.try_divide(num + den - F.lit(1), den)))
-    return F.greatest(F.lit(1), ceil_div.cast("int"))
-
-
 def _reflect_double(cls: str, method: str, *args: Column) -> Column:
     return F.reflect(F.lit(cls), F.lit(method), *[a.cast("double") for a in args]).cast("double")
 

@@ -23,6 +23,16 @@ from cartwheel.sources.tables import read_table
 LINE_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
 
 
+def sold_lines(lines: DataFrame, postage_code: str = "POST", cancel_marker: str = "C") -> DataFrame:
+    """Complete lines of actual sales: no postage, cancellations or unpriced lines."""
+    return (
+        lines.where(F.col("stock_code") != F.lit(postage_code))
+        .na.drop("any")
+        .where(~F.col("invoice").contains(cancel_marker))
+        .where(F.col("price") > 0)
+    )
+
+
 def clean_lines(
     lines: DataFrame,
     postage_code: str = "POST",
@@ -31,12 +41,7 @@ def clean_lines(
     upper: float = 0.99,
 ) -> DataFrame:
     """Drop postage, incomplete, cancelled and unpriced lines, then cap quantity and price."""
-    kept = (
-        lines.where(F.col("stock_code") != F.lit(postage_code))
-        .na.drop("any")
-        .where(~F.col("invoice").contains(cancel_marker))
-        .where(F.col("price") > 0)
-    )
+    kept = sold_lines(lines, postage_code, cancel_marker)
     return cap_columns(kept, ["quantity", "price"], lower, upper).select(*LINE_COLUMNS)
 
 
@@ -45,7 +50,7 @@ def clean_retail_lines(spark: SparkSession, root: str) -> DataFrame:
     return write_table(clean_lines(read_table(spark, root, "retail_lines")), "clean_retail_lines")
 
 
-_CLEAN_SQL = """
+CLEAN_LINES_CTE = """
 WITH a AS (SELECT * FROM retail_lines
            WHERE stock_code <> 'POST' AND invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
              AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND price IS NOT NULL AND customer_id IS NOT NULL
@@ -63,7 +68,7 @@ c AS (SELECT invoice, stock_code, description,
       FROM a, f)
 """
 
-CLEAN_RETAIL_LINES_SQL = _CLEAN_SQL + "SELECT * FROM c"
+CLEAN_RETAIL_LINES_SQL = CLEAN_LINES_CTE + "SELECT * FROM c"
 
 
 def basket_pairs(clean: DataFrame, country: str | None = "Germany") -> DataFrame:
@@ -81,7 +86,7 @@ def basket_items(spark: SparkSession, root: str, country: str = "Germany") -> Da
     return basket_pairs(clean_lines(read_table(spark, root, "retail_lines")), country)
 
 
-BASKET_ITEMS_SQL = _CLEAN_SQL + """
+BASKET_ITEMS_SQL = CLEAN_LINES_CTE + """
 SELECT invoice, stock_code FROM c WHERE country = 'Germany' GROUP BY 1, 2 HAVING sum(quantity) > 0"""
 
 
@@ -230,7 +235,7 @@ def retail_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     return customer_rfm(clean_lines(read_table(spark, root, "retail_lines")))
 
 
-RETAIL_CUSTOMER_RFM_SQL = _CLEAN_SQL + """
+RETAIL_CUSTOMER_RFM_SQL = CLEAN_LINES_CTE + """
 SELECT customer_id,
        CAST(date_diff('day', CAST(max(invoice_date) AS DATE), (SELECT CAST(max(invoice_date) AS DATE) FROM c) + 2) AS INTEGER) AS recency,
        count(DISTINCT invoice) AS frequency, sum(quantity * price) AS monetary

@@ -51,8 +51,18 @@ def _norm(v, digits: int):
 
 
 def rows_of(records, columns, digits):
-    out = [tuple(_norm(r[c], digits) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    """Rows in the order of their rounded values, with the values almost unrounded."""
+    key = lambda r: tuple((x is None, str(x)) for x in (_norm(r[c], digits) for c in columns))
+    return [tuple(_norm(r[c], 15) for c in columns) for r in sorted(records, key=key)]
+
+
+def _same(x, y, digits: int) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b, digits) for a, b in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        # Half a unit of the last digit, wherever the rounding boundaries lie.
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=5 * 10.0**-digits)
+    return x == y
 
 
 def assert_same(spark_df, con, sql: str, digits: int = 9) -> int:
@@ -61,10 +71,9 @@ def assert_same(spark_df, con, sql: str, digits: int = 9) -> int:
     got = [r.asDict(recursive=True) for r in spark_df.collect()]
     cols = list(spark_df.columns)
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
-    exp_records = expected.to_dict("records")
     a = rows_of(got, cols, digits)
-    b = rows_of(exp_records, cols, digits)
+    b = rows_of(expected.to_dict("records"), cols, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _same(x, y, digits), (x, y)
     return len(a)

@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 
 from cartwheel.operators.fitting import minimize_penalized_nll, np_lgamma
+from cartwheel.plans import demand, movies
 from cartwheel.plans.cltv import gamma_gamma_loglik
+from cartwheel.sources.tables import read_table
 
 
 def test_np_lgamma():
@@ -107,3 +109,46 @@ def test_churn_leaderboard_beats_majority(spark, root):
     assert all(0 <= r[m] <= 1 for r in rows for m in ("accuracy", "f1", "roc_auc"))
     assert max(r["roc_auc"] for r in rows) >= 0.75
     assert max(r["accuracy"] for r in rows) > share
+
+
+def test_every_user_gets_the_best_unseen_films(spark, root):
+    ratings, films = read_table(spark, root, "ratings"), read_table(spark, root, "movies")
+    rows = pd.DataFrame([r.asDict() for r in movies.best_unseen(ratings, films).collect()])
+    known = ratings.toPandas()
+    seen = set(zip(known.userId, known.movieId))
+    assert not seen & set(zip(rows.userId, rows.movieId))
+    assert set(rows.userId) == set(known.userId) and len(rows) == 5 * known.userId.nunique()
+    for _, own in rows.groupby("userId"):
+        own = own.sort_values("rank")
+        assert own["rank"].tolist() == [1, 2, 3, 4, 5] and own.movieId.is_unique
+        assert list(zip(-own.score, own.movieId)) == sorted(zip(-own.score, own.movieId))
+    means = known.groupby("movieId").rating.mean()
+    assert means[rows.movieId].mean() > known.rating.mean()
+
+
+def test_a_user_who_saw_all_but_one_film_gets_that_film(spark):
+    rows = [(1, m, 4.0) for m in range(1, 9)] + [(2, m, 3.0) for m in range(5, 10)] + [(3, 9, 5.0)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    got = movies.best_unseen(ratings, spark.createDataFrame([(9, "Nine")], "movieId long, title string")).collect()
+    assert [(r["movieId"], r["title"]) for r in got if r["userId"] == 1] == [(9, "Nine")]
+    assert {r["movieId"] for r in got if r["userId"] == 2} == {1, 2, 3, 4}
+    assert sum(r["userId"] == 3 for r in got) == 5
+    assert movies.best_unseen(ratings.limit(0), spark.createDataFrame([], "movieId long, title string")).count() == 0
+
+
+def test_training_stops_when_patience_runs_out():
+    assert demand.rounds_until_patience([5.0, 4.0, 4.0, 4.5, 3.0, 9.0], 2) == (2, 4, True)
+    assert demand.rounds_until_patience([5.0, 4.0, 4.5, 3.0, 9.0], 2) == (4, 5, False)
+
+
+def test_selected_rounds_beat_the_series_mean(spark, root):
+    rows = demand.demand_round_selection(spark, root).orderBy("round").collect()
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    best = min(rows, key=lambda r: (r["validation_smape"], r["round"]))
+    assert [r["round"] for r in rows if r["is_best"]] == [best["round"]]
+    sales = read_table(spark, root, "store_sales").toPandas().drop_duplicates()
+    sales = sales.groupby(["store", "item", "date"], as_index=False).sales.mean()
+    day = pd.to_datetime(sales.date)
+    mean = sales[day < demand.VALIDATION_START].groupby(["store", "item"]).sales.mean().rename("f")
+    last = sales[(day >= demand.VALIDATION_START) & (day <= demand.VALIDATION_END)].join(mean, ["store", "item"])
+    assert best["validation_smape"] < 200 * ((last.f - last.sales).abs() / (last.f + last.sales)).mean()

@@ -15,6 +15,7 @@ from cartwheel.operators.classify import exact_knn, stratified_folds
 from cartwheel.operators.quantiles import QUINTILE_EDGES, quantile_bin
 from cartwheel.operators.ranking import global_row_number
 from cartwheel.plans.baskets import recommend_from_rules, rules_from_itemsets
+from cartwheel.plans.rfm import frequency_score
 
 
 def test_global_row_number_matches_sorted_order(spark):
@@ -45,11 +46,13 @@ def test_quantile_bins_keep_ties_together(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 10, 11, 1499])
-def test_rank_bin_equals_edge_count(spark, n):
-    df = spark.range(1, n + 1).withColumn("b", stats.rank_bin(F.col("id"), F.lit(n), 5))
-    got = [r["b"] for r in df.orderBy("id").collect()]
+def test_frequency_score_equals_edge_count(spark, n):
+    rnd = random.Random(n)
+    rows = [(rnd.choice([1.0, 1.0, 1.0, 2.0, 5.0]), f"k{i:04d}") for i in range(n)]
+    df = spark.createDataFrame(rows, "frequency double, key string")
+    got = {r["key"]: r["s"] for r in df.withColumn("s", frequency_score(df, "key")).collect()}
     edges = [1 + p * (n - 1) for p in QUINTILE_EDGES]
-    assert got == [1 + sum(e < r for e in edges) for r in range(1, n + 1)]
+    assert got == {key: 1 + sum(e < place for e in edges) for place, (_, key) in enumerate(sorted(rows), start=1)}
 
 
 def test_lgamma_and_tails(spark):

@@ -15,7 +15,7 @@ JOBS = {
         "kpi_customer_cadence", "kpi_top_revenue_cadence", "kpi_channel_leaders", "kpi_latest_buyers",
         "kpi_latest_buyer_cadence", "kpi_single_day_customers", "kpi_earliest_buyer_cadence",
     ],
-    "cartwheel.plans.rfm": ["rfm_scores", "rfm_segment_profile", "campaign_audience", "shopper_channel_rfm_mix"],
+    "cartwheel.plans.rfm": ["rfm_scores", "rfm_segment_profile", "campaign_audience", "shopper_channel_rfm_mix", "rfm_segment_migration"],
     "cartwheel.plans.baskets": ["clean_retail_lines", "basket_items", "item_name_lookup", "retail_customer_rfm"],
     "cartwheel.plans.players": [
         "rename_by_type", "profile_table", "numeric_summary", "outlier_fences", "outlier_cap", "impute_group_median",

@@ -14,6 +14,7 @@ memory than one block of pieces.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,7 +86,7 @@ class WordTokenizer:
     apart from other characters and close every run with a word-end token. Words
     can then be encoded one by one, in lower case and without the punctuation
     behind them. Texts with letters beyond Latin, where case and composition depend
-    on context, are encoded whole.
+    on context, and texts that spell a control token in any case are encoded whole.
     """
 
     _PLAIN = r"^[\x00-\x1b\x20-\x{12f}\x{131}-\x{24f}\x{2010}-\x{2027}\x{2030}-\x{205e}\x{20a0}-\x{20bf}]*$"
@@ -101,6 +102,7 @@ class WordTokenizer:
         self._words_encoder.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
+        self._control = "(?i)" + "|".join(re.escape(t.content) for t in self._encoder.get_added_tokens_decoder().values())
         vocabulary = self._encoder.get_vocab()
         self._closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -127,6 +129,8 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> list[memoryview]:
         """Token ids of every text of one Arrow string array without nulls."""
         plain = pc.match_substring_regex(texts, self._PLAIN)
+        if self._control != "(?i)":
+            plain = pc.and_not(plain, pc.match_substring_regex(texts, self._control))
         lower = pc.utf8_lower(pc.if_else(plain, texts, ""))
         words = pc.utf8_split_whitespace(pc.replace_substring_regex(lower, self._WORD_THEN_MARKS, r"\1 \2\3"))
         coded = words.flatten().dictionary_encode()

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -193,6 +194,21 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_cached_words_give_the_tokenizer_s_own_ids(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        cached = token_packing.WordTokenizer(f.read())
+    rng = random.Random(1)
+    # Made-up fragments, among them control tokens in both cases and letters that change when composed or lower-cased.
+    parts = ["a", "The", "don't", "'S", "I'LL", "'", " ", "  ", "\n", ".", ",", "!", "...", "23", "a1", "x.y", "é", "ß", "İ", "ı", "ﬁ", "²", "½", "—",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "</w>", "#", "&", "\x00", "\x1c", "\x85", "\u0301", "漢", "Ж", "🙂", "\u212a"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 9))) for _ in range(20000)]
+    for text, ids in zip(texts, cached.encode(pa.array(texts))):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_pieces_hold_every_token_once(spark, tokenizer_file):
     from tokenizers import Tokenizer
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions.stats import guarded_corr
+from cartwheel.operators.quantiles import exact_quantiles_many
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -55,6 +56,7 @@ DEFAULT_PROBS = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = DEFAULT_PROBS) -> DataFrame:
     """Count, mean, sample std, min, exact quantiles and max of each column."""
+    quantiles = exact_quantiles_many(df, columns, probs)
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -64,7 +66,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
                 F.avg(x).alias("mean"),
                 F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("std"),
                 F.min(x).alias("min"),
-                F.percentile(x, list(probs)).alias("q"),
+                F.array(*[F.lit(q).cast("double") for q in quantiles[c]]).alias("q"),
                 F.max(x).alias("max"),
             ).alias(f"c{i}")
         )

@@ -80,6 +80,37 @@ def _distributed_quantiles(df: DataFrame, column: str, probs: Sequence[float], n
     return out
 
 
+def quantiles_by_group(df: DataFrame, keys: Sequence[str], column: str, probs: Sequence[float], name: str = "quantiles") -> DataFrame:
+    """Exact linearly interpolated quantiles of ``column`` per group: ``keys`` and an array ``name``.
+
+    Values are counted per group first. A running count over range partitions then
+    gives each value its ranks, so one group may hold any share of the rows. Null keys
+    form groups of their own; groups without values are left out.
+    """
+    counts = (
+        df.select(*keys, F.col(column).cast("double").alias("_x"))
+        .where(F.col("_x").isNotNull())
+        .groupBy(*keys, "_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    running = global_running_sum(counts, [*keys, "_x"], "_c", name="_upto")
+    sizes = running.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
+        F.sum("_c").alias("_n"), F.min(F.col("_upto") - F.col("_c")).alias("_before")
+    )
+    same_group = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+
+    def quantile(p: float) -> Column:
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+
+        def at(place: Column) -> Column:
+            return F.min(F.when(F.col("_upto") - F.col("_before") > F.least(place, F.col("_n") - 1), F.col("_x")))
+
+        low = at(F.floor(position))
+        return low + (at(F.floor(position) + 1) - low) * F.max(position - F.floor(position))
+
+    return running.join(sizes, same_group).groupBy(*keys).agg(F.array(*[quantile(p) for p in probs]).alias(name))
+
+
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Exact quantiles of one column (see :func:`exact_quantiles_many`)."""
     return exact_quantiles_many(df, [column], probs)[column]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.stats import f_upper_p, normal_quantile, normal_upper_p, student_t_two_sided_p
+from cartwheel.operators.quantiles import quantiles_by_group
 from cartwheel.operators.ranking import global_row_number
 from cartwheel.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def t_test(spark: SparkSession, root: str, metric: str = "Purchase") -> DataFram
 def levene(df: DataFrame, metric: str = "Purchase", group: str = "experiment_id") -> DataFrame:
     """Brown-Forsythe (median-centred) Levene test between the two arms."""
     x = df.where(F.col("bidding").isin(*ARMS) & F.col(metric).isNotNull()).select(group, "bidding", F.col(metric).alias("x"))
-    med = x.groupBy(group, "bidding").agg(F.percentile("x", 0.5).alias("_med"))
+    med = quantiles_by_group(x, [group, "bidding"], "x", [0.5]).select(group, "bidding", F.col("quantiles")[0].alias("_med"))
     z = x.join(med, [group, "bidding"]).withColumn("z", F.abs(F.col("x") - F.col("_med")))
     per_arm = z.groupBy(group, "bidding").agg(
         F.count(F.lit(1)).alias("_n"), F.avg("z").alias("_zi"), (F.var_pop("z") * F.count(F.lit(1))).alias("_within")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.hashing import unit_fraction
 from cartwheel.operators import profile as P
-from cartwheel.operators.quantiles import cap, exact_quantiles_many, fences
+from cartwheel.operators.quantiles import cap, exact_quantiles_many, fences, quantiles_by_group
 from cartwheel.sources.tables import read_table
 
 KEY = "player_id"
@@ -86,7 +86,7 @@ def outlier_cap(spark: SparkSession, root: str, lower: float = 0.10, upper: floa
 
 def fill_group_median(df: DataFrame, value: str, groups: list[str], out: str) -> DataFrame:
     """Fill nulls of ``value`` with the median of its group; flags which rows were filled."""
-    medians = df.groupBy(*groups).agg(F.percentile(F.col(value), 0.5).alias("_median"))
+    medians = quantiles_by_group(df, groups, value, [0.5]).select(*groups, F.col("quantiles")[0].alias("_median"))
     joined = df.join(medians, [df[g].eqNullSafe(medians[g]) for g in groups], "left").select(
         df["*"], medians["_median"]
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.stats import bin_by_edges, wilson_lower_bound
+from cartwheel.operators.quantiles import QUARTILE_EDGES, quantiles_by_group
 from cartwheel.session import new_table_path, write_table
 from cartwheel.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def distinct_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def age_quartiles(reviews: DataFrame) -> DataFrame:
     """Add ``quartile`` (1 newest .. 4 oldest) from per-product quartile edges of ``day_diff``."""
-    edges = reviews.groupBy("asin").agg(F.percentile("day_diff", [0.25, 0.5, 0.75]).alias("_edges"))
+    edges = quantiles_by_group(reviews, ["asin"], "day_diff", QUARTILE_EDGES, "_edges")
     return reviews.join(edges, "asin").withColumn("quartile", bin_by_edges(F.col("day_diff"), F.col("_edges"), 3)).drop("_edges")
 
 

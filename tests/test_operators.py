@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import stats
 from cartwheel.functions.lists import bracket_list, has_element
 from cartwheel.operators.classify import exact_knn, stratified_folds
-from cartwheel.operators.quantiles import QUINTILE_EDGES, quantile_bin
+from cartwheel.operators.quantiles import QUINTILE_EDGES, quantile_bin, quantiles_by_group
 from cartwheel.operators.ranking import global_row_number
 from cartwheel.plans.baskets import recommend_from_rules, rules_from_itemsets
 from cartwheel.plans.rfm import frequency_score
@@ -45,6 +45,17 @@ def test_quantile_bins_keep_ties_together(spark):
     assert got == sorted((v, 1 + sum(e < v for e in edges)) for v in present)
 
 
+def test_quantiles_by_group_match_sorted_values(spark):
+    rnd = random.Random(4)
+    # One group holds most rows, one a single row, one only nulls; a null key is a group too.
+    rows = [(rnd.choice(["hot"] * 8 + ["b", None]), float(rnd.randint(0, 60))) for _ in range(900)]
+    rows += [("one", 4.0), ("none", None), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r["quantiles"] for r in quantiles_by_group(df, ["g"], "x", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
+    expected = {g: [x for h, x in rows if h == g and x is not None] for g in ("hot", "b", None, "one")}
+    assert got == {g: pytest.approx([_pandas_quantile(xs, p) for p in (0.0, 0.25, 0.5, 0.9, 1.0)]) for g, xs in expected.items()}
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 10, 11, 1499])
 def test_frequency_score_equals_edge_count(spark, n):
     rnd = random.Random(n)

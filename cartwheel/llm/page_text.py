@@ -43,6 +43,8 @@ _VOID = {"hr"}
 _CLOSED_BY_SIBLING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|</?[a-zA-Z][^>]*+(?:>|\Z)""", re.S)
+# Where an unseen element ends. Its content can hold anything that looks like a tag, such as ``i<n`` in a script.
+_UNSEEN_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in UNSEEN}
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORD = re.compile(r"[a-z]+")
 
@@ -125,7 +127,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
     blocks: list[tuple[str, int, float, bool, bool]] = []
     parts: list[tuple[str, bool]] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    in_link, unseen, at = False, "", 0
+    in_link, at = False, 0
 
     def close() -> None:
         if parts:
@@ -136,20 +138,17 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
                 blocks.append((text, words, min(1.0, linked / words), stack[-1][1], stack[-1][2]))
             parts.clear()
 
-    for m in _MARKUP.finditer(html):
-        if not unseen and m.start() > at:
+    while m := _MARKUP.search(html, at):
+        if m.start() > at:
             parts.append((html[at:m.start()], in_link))
         at = m.end()
         name = (m[2] or "").lower()
         if not name:
             continue
-        if unseen:
-            if m[1] and name == unseen:
-                unseen = ""
-            continue
         if name in UNSEEN:
             if not m[1] and not m[3].endswith("/"):
-                unseen = name
+                end = _UNSEEN_END[name].search(html, at)
+                at = end.end() if end else len(html)
         elif name == "a":
             in_link = not m[1]
         elif name == "br":
@@ -174,7 +173,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
                 chrome = name in ("article", "main") and chrome and not article and "comment" in m[3].lower()
                 article |= name in ("article", "main")
             stack.append((name, outer_chrome or chrome, outer_article or article))
-    if not unseen and at < len(html):
+    if at < len(html):
         parts.append((html[at:], in_link))
     close()
     return blocks

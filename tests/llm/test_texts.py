@@ -173,6 +173,16 @@ def test_page_text_is_the_article(spark):
     assert got == {1: start + "\nitem\ntwo", 2: "", 3: "", 4: "", 5: start}
 
 
+def main_text(html):
+    return page_text.main_text(page_text.fit_blocks(), html)
+
+
+def test_text_after_a_script_stays():
+    page = "<article><p>Before it.</p><script>for(i=0;i<n;i++)f(i);</script><p>After it.</p><style>a<b{}</STYLE ><p>At the end.</p></article>"
+    assert main_text(page) == "Before it.\nAfter it.\nAt the end."
+    assert main_text("<article><p>Before it.</p><script>if(a<b)f('</scripts>')") == "Before it."
+
+
 def best_score(word, scores, fallback):
     """Plain Viterbi over the characters of one word."""
     best = [0.0]

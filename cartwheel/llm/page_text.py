@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -38,6 +39,10 @@ CHROME_WORDS = {
     "sponsored", "subscribe", "subscription", "toc", "toolbar", "topbar", "widget", "widgets",
 }
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story", "body", "text"}
+# Elements whose ids are link targets named after their text, such as ``related-work``.
+ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "section", "p", "li", "dt", "dd", "table", "tr", "td", "th", "figure", "figcaption", "blockquote", "pre", "caption"}
+# Ids that mark the readers' comments, also on a section inside an article.
+COMMENT_IDS = {"comment", "comments", "respond"}
 # Elements without an end tag of their own in the container stack.
 _VOID = {"hr"}
 _CLOSED_BY_SIBLING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -103,30 +108,57 @@ def fit_blocks() -> tuple:
     return grow_tree(table[:, :-1], table[:, -1])
 
 
-def _says(attributes: str) -> tuple[bool, bool]:
-    """Whether an element's attributes mark a chrome container, and an article container."""
-    chrome = article = False
+def _says(attributes: str, whole_ids: set[str] | None = None) -> tuple[bool, bool, bool]:
+    """Whether an element's attributes close it to article text, name it a chrome container, and name it an article container.
+
+    With ``whole_ids``, an id names a chrome container only if all its words are among them.
+    """
+    closed = named = article = False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name in ("class", "id"):
             words = set(_WORD.findall(value))
-            chrome |= not words.isdisjoint(CHROME_WORDS)
+            if name == "id" and whole_ids is not None:
+                named |= bool(words) and words <= whole_ids
+            else:
+                named |= not words.isdisjoint(CHROME_WORDS)
             article |= not words.isdisjoint(ARTICLE_WORDS)
         elif name == "role":
-            chrome |= value in CHROME_ROLES
+            closed |= value in CHROME_ROLES
             article |= value in ("main", "article")
         elif name == "hidden" or name == "aria-hidden" and value == "true":
-            chrome = True
+            closed = True
         elif name == "style":
-            chrome |= re.search(r"display\s*:\s*none", value) is not None
-    return chrome, article and not chrome
+            closed |= re.search(r"display\s*:\s*none", value) is not None
+    return closed, named, article and not closed and not named
+
+
+@dataclass
+class _Container:
+    """An open element, with what it inherits."""
+
+    name: str = ""
+    # Inside navigation, an aside, hidden content and the like.
+    closed: bool = False
+    # Containers named like chrome: inside the article that the element belongs to, and around that article.
+    named: int = 0
+    around: int = 0
+    # In an article container, and in an article element.
+    article: bool = False
+    element: bool = False
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
-    """Blocks in page order: text, words, link density, in a chrome container, in an article container."""
-    blocks: list[tuple[str, int, float, bool, bool]] = []
+    """Blocks in page order: text, words, link density, in a chrome container, in an article container.
+
+    A class such as ``has-sidebar`` on a wrapper says nothing about the article in it, so articles do not inherit
+    such names. Teasers and comments can be article elements too. They stand in more such containers than the
+    page's own article, and count as chrome.
+    """
+    blocks: list[tuple[str, int, float, _Container]] = []
+    articles: list[int] = []
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack = [_Container()]
     in_link, at = False, 0
 
     def close() -> None:
@@ -135,7 +167,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             if text:
                 words = text.count(" ") + 1
                 linked = sum(len(unescape(p).split()) for p, link in parts if link)
-                blocks.append((text, words, min(1.0, linked / words), stack[-1][1], stack[-1][2]))
+                blocks.append((text, words, min(1.0, linked / words), stack[-1]))
             parts.clear()
 
     while m := _MARKUP.search(html, at):
@@ -157,26 +189,38 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             close()
             in_link = False
             if m[1]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
                 if depth:
                     del stack[depth:]
                 continue
-            while stack[-1][0] in _CLOSED_BY_SIBLING and name in _CLOSED_BY_SIBLING[stack[-1][0]]:
+            while stack[-1].name in _CLOSED_BY_SIBLING and name in _CLOSED_BY_SIBLING[stack[-1].name]:
                 stack.pop()
             if name in _VOID:
                 continue
-            chrome, article = _says(m[3]) if m[3] else (False, False)
-            _, outer_chrome, outer_article = stack[-1]
-            # A header inside an article holds its title; elsewhere it is the site's.
-            chrome |= name in CHROME or name == "header" and not outer_article
-            if name in ("body", "html", "article", "main"):
-                chrome = name in ("article", "main") and chrome and not article and "comment" in m[3].lower()
-                article |= name in ("article", "main")
-            stack.append((name, outer_chrome or chrome, outer_article or article))
+            outer = stack[-1]
+            whole_ids = (COMMENT_IDS if outer.element else CHROME_WORDS) if outer.article and name in ANCHORED else None
+            closed, named, article = _says(m[3], whole_ids) if m[3] else (False, False, False)
+            if name in ("body", "html"):
+                stack.append(_Container(name))
+            elif name in ("article", "main"):
+                comment = (closed or named) and "comment" in m[3].lower()
+                inner = _Container(name, outer.closed, outer.named + comment, outer.around, True, outer.element or name == "article")
+                if not comment and not outer.element:
+                    inner.named, inner.around = 0, outer.named if name == "article" else 0
+                    if name == "article" and not outer.closed:
+                        articles.append(inner.around)
+                stack.append(inner)
+            else:
+                # Some sites wrap the whole page in one form.
+                closed |= name in CHROME and name != "form"
+                # A header inside an article holds its title; elsewhere it is the site's.
+                named |= name == "form" or name == "header" and not outer.article
+                stack.append(_Container(name, outer.closed or closed, outer.named + named, outer.around, outer.article or article, outer.element))
     if at < len(html):
         parts.append((html[at:], in_link))
     close()
-    return blocks
+    least = min(articles, default=0)
+    return [(*block, c.closed or c.named > 0 or c.around > least, c.article) for *block, c in blocks]
 
 
 def main_text(tree: tuple, html: str) -> str:

@@ -183,6 +183,19 @@ def test_text_after_a_script_stays():
     assert main_text("<article><p>Before it.</p><script>if(a<b)f('</scripts>')") == "Before it."
 
 
+def test_names_of_wrappers_and_anchors_do_not_hide_the_article():
+    text = "<p>The first paragraph.</p>"
+    for wrapper in ("<div class='layout has-sidebar'>", "<form id=search-form>", "<div id=header-wrap><div class=with-nav>"):
+        assert main_text(f"<body>{wrapper}<article>{text}</article>") == "The first paragraph."
+        assert main_text(f"<body>{wrapper}<main>{text}</main>") == "The first paragraph."
+    page = f"<article>{text}<section id='related-work'><h2 id='search-results'>Results</h2><p>Others found it.</p></section>"
+    assert main_text(page) == "The first paragraph.\nResults\nOthers found it."
+    # Comments and teasers stay out, also as article elements.
+    page += "<section id=comments><article><p>I like it.</p></article></section></article>"
+    page += "<div class=related><article><p>Another story.</p></article></div><aside><article><p>An advert.</p></article></aside>"
+    assert main_text(page) == "The first paragraph.\nResults\nOthers found it."
+
+
 def best_score(word, scores, fallback):
     """Plain Viterbi over the characters of one word."""
     best = [0.0]

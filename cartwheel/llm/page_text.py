@@ -54,12 +54,13 @@ _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORD = re.compile(r"[a-z]+")
 
 # Labelled blocks: words, link density, in a chrome container, in an article container, and whether
-# the block is main text when it stands among running text, and among menus.
+# the block is main text when it stands among running text, and among menus. Links inside an article,
+# such as linked headings and references, are part of it.
 LABELLED_BLOCKS = [
     (1, 1.0, 1, 0, 0, 0), (5, 0.0, 1, 0, 0, 0), (14, 0.0, 1, 0, 0, 0), (60, 0.1, 1, 0, 0, 0), (150, 0.0, 1, 0, 0, 0),
     (3, 1.0, 1, 1, 0, 0), (8, 0.0, 1, 1, 0, 0), (45, 0.0, 1, 1, 0, 0),
     (1, 0.0, 0, 1, 1, 1), (4, 0.0, 0, 1, 1, 1), (12, 0.2, 0, 1, 1, 1), (40, 0.0, 0, 1, 1, 1), (60, 0.4, 0, 1, 1, 1),
-    (250, 0.1, 0, 1, 1, 1), (4, 1.0, 0, 1, 0, 0), (9, 0.9, 0, 1, 0, 0), (40, 0.95, 0, 1, 0, 0),
+    (250, 0.1, 0, 1, 1, 1), (4, 1.0, 0, 1, 1, 1), (9, 0.9, 0, 1, 1, 1), (40, 0.95, 0, 1, 1, 1),
     (1, 0.0, 0, 0, 1, 0), (5, 0.0, 0, 0, 1, 0), (9, 0.2, 0, 0, 1, 0), (18, 0.0, 0, 0, 1, 1), (35, 0.3, 0, 0, 1, 1),
     (90, 0.1, 0, 0, 1, 1), (200, 0.0, 0, 0, 1, 1), (3, 1.0, 0, 0, 0, 0), (12, 0.8, 0, 0, 0, 0), (50, 0.9, 0, 0, 0, 0),
 ]

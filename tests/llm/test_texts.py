@@ -196,6 +196,12 @@ def test_names_of_wrappers_and_anchors_do_not_hide_the_article():
     assert main_text(page) == "The first paragraph.\nResults\nOthers found it."
 
 
+def test_links_inside_an_article_stay():
+    page = "<ul><li><a href=/>Home</a><li><a href=/a>All stories</a></ul><article><h2><a href=x>A linked heading</a></h2><p>Some text.</p>"
+    page += "<ol><li><a href=y>First reference, 2001</a><li><a href=z>Second</a></ol></article><p><a href=/b>Next story</a></p>"
+    assert main_text(page) == "A linked heading\nSome text.\nFirst reference, 2001\nSecond"
+
+
 def best_score(word, scores, fallback):
     """Plain Viterbi over the characters of one word."""
     best = [0.0]

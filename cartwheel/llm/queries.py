@@ -115,8 +115,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Unigram subword ids of every document."""
+    """Unigram subword ids of every document, and the digest of the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return unigram_pieces.encode_pieces(corpus_table(spark, root, "documents"), model).withColumn(
-        "n_pieces", F.size("pieces").cast("long")
+    return unigram_pieces.encode_pieces(corpus_table(spark, root, "documents"), model, decoded_col="decoded").select(
+        "doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

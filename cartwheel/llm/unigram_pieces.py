@@ -20,8 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 MARKER = "▁"
 # Words kept per Python worker; the cache is emptied when full, which changes no result.
@@ -128,6 +130,7 @@ class UnigramEncoder:
         self._score = np.array(pieces.score)
         self._fallback = min(pieces.score) - FALLBACK_PENALTY
         self._known: dict[str, bytes] = {}
+        self._bytes: pa.Array | None = None
 
     def best_pieces(self, words: list[bytes]) -> list[bytes]:
         """The best pieces of every word, as 32-bit ids, found for all words side by side."""
@@ -208,8 +211,24 @@ class UnigramEncoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose pieces are ``ids``."""
-        byte_of = {i: bytes([b]) for b, i in enumerate(self._pieces.byte_ids)}
-        return b"".join(byte_of.get(i) or self._pieces.text[i] for i in np.asarray(ids).tolist())[1:].decode()
+        return self.decode_lists(pa.array([np.asarray(ids)], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The text of every list of ids; a null list gives null."""
+        if self._bytes is None:
+            pieces = list(self._pieces.text)
+            for byte, i in enumerate(self._pieces.byte_ids):
+                pieces[i] = bytes([byte])
+            self._bytes = pa.array(pieces, pa.large_binary())
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        found = pc.fill_null(self._bytes.take(lists.flatten()), b"")
+        # The bytes of all pieces lie one behind another, so a text is a longer stretch of them.
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))])
+        bounds = ends[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)].astype(np.int64).tolist()
+        data = (found.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        # Encoding puts a space before a text; ids from the middle of a word have none.
+        texts = [data[a + data.startswith(b" ", a, b):b].decode(errors="replace") for a, b in zip(bounds, bounds[1:])]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
 _ENCODERS: dict[int, UnigramEncoder] = {}
@@ -222,12 +241,16 @@ def _encoder(pieces: Pieces, key: int) -> UnigramEncoder:
     return _ENCODERS[key]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", decoded_col: str | None = None
+) -> DataFrame:
     """Piece ids of every whole text: ``doc_id`` and ``pieces`` (array of int).
 
     ``model_file`` is a SentencePiece vocabulary on Spark's driver. A null or empty
     text has no pieces. Repeated rows and null ids are encoded like any other row,
-    an empty table gives no rows, and other columns are ignored.
+    an empty table gives no rows, and other columns are ignored. With ``decoded_col``,
+    a column of that name holds the text that ``decode_pieces`` would give; both
+    happen in one pass, so a worker keeps the vocabulary and its words once.
     """
     pieces = load_pieces(model_file)
     shared, key = docs.sparkSession.sparkContext.broadcast(pieces), hash((tuple(pieces.text), tuple(pieces.score)))
@@ -240,8 +263,33 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
                 found = encoder.encode([t or "" for t in part.column(1).to_pylist()])
                 offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found), pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "pieces"])
+                columns = {"doc_id": part.column(0), "pieces": ids}
+                if decoded_col:
+                    columns[decoded_col] = encoder.decode_lists(ids)
+                yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, pieces array<int>"
+        run, "doc_id long, pieces array<int>" + (f", `{decoded_col}` string" if decoded_col else "")
     )
+
+
+def decode_pieces(table: DataFrame, model_file: str, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
+    """Every row of ``table`` with the text of its piece ids as a further column ``text_col``.
+
+    Undoes ``encode_pieces``: markers become spaces again and byte pieces the
+    characters they spell. Bytes that spell no character, as in ids cut off inside
+    one, become U+FFFD. No ids give an empty text, and null gives null.
+    """
+    pieces = load_pieces(model_file)
+    shared, key = table.sparkSession.sparkContext.broadcast(pieces), hash((tuple(pieces.text), tuple(pieces.score)))
+    place = table.columns.index(pieces_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value, key)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                texts = encoder.decode_lists(part.column(place).cast(pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, text_col])
+
+    return table.mapInArrow(run, StructType([*table.schema.fields]).add(text_col, StringType()))

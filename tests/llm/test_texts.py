@@ -228,3 +228,19 @@ def test_pieces_are_optimal_and_decode(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "a b", "y"), (None, "a b", "z")], "doc_id long, text string, pieces string")
     rows = unigram_pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
     assert [len(r["pieces"]) for r in rows] == [0, 2, 2]
+
+
+def test_tables_of_pieces_decode(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["", " ", " a  b ", "▁x", "日本語 🎉 текст", "\n\t x", "plain words", None] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = unigram_pieces.encode_pieces(docs, model)
+    rows = unigram_pieces.decode_pieces(encoded, model).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    rows = unigram_pieces.encode_pieces(docs, model, decoded_col="again").collect()
+    assert {r["doc_id"]: r["again"] for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    # Ids from the middle of a text, ids cut off inside a character, and none at all.
+    byte_ids = unigram_pieces.load_pieces(model).byte_ids
+    odd = [(byte_ids[0x61:0x63], "ab"), ([byte_ids[0x61], byte_ids[0xF0]], "a\ufffd"), ([], ""), (None, None)]
+    rows = unigram_pieces.decode_pieces(spark.createDataFrame(odd, "pieces array<int>, wanted string"), model).collect()
+    assert [r["text"] for r in rows] == [r["wanted"] for r in rows]

@@ -2,7 +2,7 @@
 
 A line that many different texts of one host contain is a menu, a notice or some
 other template text. Such lines are counted over all documents, taken out of each
-document, and a document that loses most of its words is rejected as depleted.
+document, and a document that loses nearly all of its words is rejected as depleted.
 
 Everything is built from DataFrame expressions. Lines travel as 64-bit hashes
 with their word counts, never as text.
@@ -22,7 +22,7 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 # A line in more different texts of one host than this is template text.
 MAX_TEXTS_PER_HOST = 20
-# A document is depleted when more than this share of its characters is template text.
+# A document is depleted when more than this share of its words is template text.
 MAX_TEMPLATE_SHARE = 0.8
 
 SPACE_RUN = r"[ \t\n\x0B\f\r]+"
@@ -81,7 +81,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_keys(text: Column, host: Column) -> Column:
-    """Number, hash and length of every line that has a word.
+    """Number, hash, length and word count of every line that has a word.
 
     The hash covers the host and the line, trimmed and in lower case, so equal
     keys mean the same line on the same host.
@@ -90,7 +90,8 @@ def line_keys(text: Column, host: Column) -> Column:
     return F.transform(
         F.filter(lines, lambda x: x["line"] != ""),
         lambda x: F.struct(
-            x["i"].alias("line"), F.xxhash64(host, F.lower(x["line"])).alias("key"), F.length(x["line"]).alias("chars")
+            x["i"].alias("line"), F.xxhash64(host, F.lower(x["line"])).alias("key"), F.length(x["line"]).alias("chars"),
+            F.size(F.split(x["line"], SPACE_RUN)).alias("words"),
         ),
     )
 
@@ -134,7 +135,6 @@ def judge_lines(
             counted.alias("counted"),
             F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
             bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            F.length(text).alias("n_chars"),
             F.xxhash64(text).alias("text_key"),
             line_keys(text, F.col(host_col)).alias("lines"),
         ),
@@ -149,17 +149,18 @@ def judge_lines(
     template = (
         attach_to_members(found.drop("text_key"), frequent, ["key"], "uses")
         .groupBy("row")
-        .agg(F.sum("chars").alias("template_chars"), F.sort_array(F.collect_list("line")).alias("template_lines"))
+        .agg(F.sum("chars").alias("template_chars"), F.sum("words").alias("template_words"), F.sort_array(F.collect_list("line")).alias("template_lines"))
     )
     words, repeated = F.col("counted.n_words"), F.col("counted.n_repeat_words")
     return (
         judged.join(template, "row", "left")
         .withColumn("base_failed", (words < min_words) | (repeated > words * F.lit(max_repeated_share)))
         .withColumn("template_chars", F.coalesce("template_chars", F.lit(0).cast("long")))
+        .withColumn("template_words", F.coalesce("template_words", F.lit(0).cast("long")))
         .select(
             "doc_id", words.alias("n_words"), F.col("counted.word_chars").alias("word_chars"), "n_symbols", "n_dup_lines", repeated.alias("n_repeat_words"),
             "base_failed",
-            (~F.col("base_failed") & (F.col("template_chars") <= F.col("n_chars") * F.lit(max_template_share))).alias("kept"),
+            (~F.col("base_failed") & (F.col("template_words") <= words * F.lit(max_template_share))).alias("kept"),
             "template_chars", F.coalesce("template_lines", F.array().cast("array<int>")).alias("template_lines"),
         )
     )

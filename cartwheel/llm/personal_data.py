@@ -6,11 +6,13 @@ a digit or an at sign. Its potentials are
 
 - each token's own shape,
 - neighbouring tokens (the parts of a phone number stand together), and
-- skip links between distant tokens of a document with the same digits or address,
-  so that a number recognised in one place is recognised wherever it comes again.
+- skip links between distant tokens of a document with the same address, or with
+  numbers that end in the same seven digits, however they are cut into tokens.
+  All of them are linked to one shared node. If a pattern recognises one of them,
+  all have that kind, and so the number is recognised wherever it comes again.
 
-Skip links close loops, so labels come from loopy message passing, run over all
-documents of a batch at once. Label runs that the patterns missed become further
+Links close loops, so labels come from loopy message passing until the messages
+settle, run over all documents of a batch at once. Label runs that the patterns missed become further
 spans. The field is fitted on a bounded sample of documents labelled by the
 patterns themselves.
 """
@@ -18,7 +20,7 @@ patterns themselves.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -33,8 +35,11 @@ KINDS = ("email", "ip", "card", "phone")
 # Bounds of the fitting sample.
 SAMPLE_DOCUMENTS = 4_000
 SAMPLE_TOKENS = 60_000
-# Rounds of message passing: how many links a label can travel.
-ROUNDS = 8
+# Numbers are linked by so many last digits; no kind of number has more than MOST_DIGITS.
+LINKED_DIGITS = 7
+MOST_DIGITS = 19
+# Messages have settled when none of their log values moves further than this.
+SETTLED = 1e-3
 SPANS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
 
 Span = tuple[str, int, int]
@@ -155,19 +160,69 @@ class Graph:
     end: np.ndarray
     shape: np.ndarray
     neighbours: np.ndarray
-    skips: np.ndarray
+    # Label of every token by the patterns, 0 for none.
+    known: np.ndarray
+    # Shared node of every token, or -1, and for each shared node which labels it can have.
+    shared: np.ndarray
+    possible: np.ndarray
 
 
-def build_graph(texts: list[str]) -> Graph:
-    """One node per token; each skip link joins a token to the previous one with the same digits or address."""
-    owner, starts, ends, shapes, neighbours, skips = [], [], [], [], [], []
+def _common(a: str, b: str) -> int:
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def _shared_nodes(text: str, found: list[tuple[int, int]], known: list[int], inner: list[bool]) -> tuple[list[int], list[set[int]]]:
+    """The shared node of each token, or -1, and the labels by patterns of what each node joins.
+
+    ``inner`` tokens do not end the pattern span that they lie in, so no number ends with them.
+    """
+    places: dict[str, list[tuple[str, int]]] = {}
+    sizes, digits = [], ""
+    for k, (start, end) in enumerate(found):
+        token = text[start:end]
+        own = _NOT_DIGIT.sub("", token)
+        sizes.append(len(own))
+        if "@" in token:
+            digits = ""
+            places.setdefault(token.lower(), []).append(("", k))
+            continue
+        digits = ((digits if k and start - found[k - 1][1] == 1 else "") + own)[-MOST_DIGITS:]
+        if len(digits) >= LINKED_DIGITS and not inner[k]:
+            places.setdefault(digits[-LINKED_DIGITS:], []).append((digits[::-1], k))
+    best, kinds = [(False, 0, -1)] * len(found), []
+    for ends in places.values():
+        if len(ends) < 2:
+            continue
+        ends.sort()
+        kinds.append({known[k] for _, k in ends} - {0})
+        # In this order, the number that shares the most last digits with another stands beside it.
+        common = [0, *(_common(a, b) for (a, _), (b, _) in zip(ends, ends[1:])), 0]
+        for (_, k), before, after in zip(ends, common, common[1:]):
+            left = max(before, after)
+            link = (bool(kinds[-1]), left, len(kinds) - 1)
+            best[k] = max(best[k], link)
+            # The tokens before that belong to the shared digits.
+            left -= sizes[k]
+            while left > 0 and sizes[k - 1] <= left:
+                k -= 1
+                left -= sizes[k]
+                best[k] = max(best[k], link)
+    return [node for _, _, node in best], kinds
+
+
+def build_graph(texts: list[str], patterns: list[list[Span]]) -> Graph:
+    """One node per token, and one shared node for each number or address that a text repeats."""
+    owner, starts, ends, shapes, neighbours, labels, shared, kinds = [], [], [], [], [], [], [], []
     for t, text in enumerate(texts):
         found = tokens(text)
-        seen: dict[str, int] = {}
+        known, inner = _pattern_labels(found, patterns[t])
+        nodes, joined_kinds = _shared_nodes(text, found, known, inner)
+        labels += known
+        shared += [node + len(kinds) if node >= 0 else -1 for node in nodes]
+        kinds += joined_kinds
         run: list[int] = []
         for k, (start, end) in enumerate(found):
             node = len(owner)
-            token = text[start:end]
             # A run ends where another word, or more than one character, stands between two tokens.
             joined = k > 0 and start - found[k - 1][1] == 1
             if joined:
@@ -175,11 +230,6 @@ def build_graph(texts: list[str]) -> Graph:
             owner.append(t)
             starts.append(start)
             ends.append(end)
-            key = token.lower() if "@" in token else _NOT_DIGIT.sub("", token)
-            if len(key) >= 7:
-                if key in seen:
-                    skips.append((seen[key], node))
-                seen[key] = node
             if not joined:
                 run = []
             run.append(node)
@@ -188,10 +238,11 @@ def build_graph(texts: list[str]) -> Graph:
                 digits = len(_NOT_DIGIT.sub("", text[first:last]))
                 plus = text[first] == "+"
                 shapes.extend(shape(text[starts[n]:ends[n]], digits, plus and n != run[0]) for n in run)
-    pairs = lambda rows: np.array(rows, dtype=np.int64).reshape(-1, 2)
+    whole = lambda rows: np.array(rows, dtype=np.int64)
+    possible = [[not k or label in k for label in range(len(KINDS) + 1)] for k in kinds]
     return Graph(
-        np.array(owner, dtype=np.int64), np.array(starts, dtype=np.int64), np.array(ends, dtype=np.int64),
-        np.array(shapes, dtype=float).reshape(-1, 30), pairs(neighbours), pairs(skips),
+        whole(owner), whole(starts), whole(ends), np.array(shapes, dtype=float).reshape(-1, 30), whole(neighbours).reshape(-1, 2),
+        whole(labels), whole(shared), np.array(possible, dtype=bool).reshape(-1, len(KINDS) + 1),
     )
 
 
@@ -200,47 +251,57 @@ def _log_normal(scores: np.ndarray) -> np.ndarray:
     return scores - top - np.log(np.exp(scores - top).sum(axis=-1, keepdims=True))
 
 
-def label(field: Field, graph: Graph, rounds: int = ROUNDS) -> np.ndarray:
-    """The likeliest label of every token after ``rounds`` of sum-product message passing over all links."""
-    own = graph.shape @ field.shape
-    links = np.vstack([graph.neighbours, graph.skips])
-    if not len(links):
-        return own.argmax(axis=1)
-    potential = np.concatenate([
-        np.repeat(field.neighbour[None], len(graph.neighbours), axis=0), np.repeat(field.skip[None], len(graph.skips), axis=0)
-    ])
+def label(field: Field, graph: Graph) -> np.ndarray:
+    """The likeliest label of every token, by sum-product message passing over all links until the messages settle."""
+    n = len(graph.text)
+    own = np.vstack([graph.shape @ field.shape, np.where(graph.possible, 0.0, -50.0)])
+    linked = np.flatnonzero(graph.shared >= 0)
+    # The same number is the same kind of data, whatever a repeat looks like.
+    own[linked] += own[n + graph.shared[linked]]
+    links = np.vstack([graph.neighbours, np.column_stack([linked, n + graph.shared[linked]])])
     # Every link carries messages both ways.
     source, target = np.r_[links[:, 0], links[:, 1]], np.r_[links[:, 1], links[:, 0]]
-    potential = np.concatenate([potential, potential.transpose(0, 2, 1)])
     back = np.r_[len(links):2 * len(links), 0:len(links)]
+    potentials = np.stack([field.neighbour, field.skip, field.neighbour.T, field.skip.T])
+    kind = np.r_[np.arange(len(links)) >= len(graph.neighbours), 2 + (np.arange(len(links)) >= len(graph.neighbours))]
+    text = np.tile(graph.text[links[:, 0]], 2)
     message = np.zeros((len(source), own.shape[1]))
-    for _ in range(rounds):
+    # Texts whose messages have settled are left out. Loops can make messages swing; ever smaller steps bring them to rest.
+    active, step, passed = np.arange(len(source)), 1.0, 0
+    while len(active):
         belief = own.copy()
-        np.add.at(belief, target, message)
-        out = (belief[source] - message[back])[:, :, None] + potential
+        np.add.at(belief, target[active], message[active])
+        out = (belief[source[active]] - message[back[active]])[:, :, None] + potentials[kind[active]]
         top = out.max(axis=1)
-        message = _log_normal(top + np.log(np.exp(out - top[:, None, :]).sum(axis=1)))
+        move = step * (_log_normal(top + np.log(np.exp(out - top[:, None, :]).sum(axis=1))) - message[active])
+        message[active] += move
+        restless = np.unique(text[active[np.abs(move).max(axis=1) > SETTLED]])
+        active = active[np.isin(text[active], restless)]
+        passed += 1
+        if passed > 50:
+            step *= 0.98
     belief = own.copy()
     np.add.at(belief, target, message)
-    return belief.argmax(axis=1)
+    return belief[:n].argmax(axis=1)
 
 
-def _pattern_labels(texts: list[str], graph: Graph) -> np.ndarray:
-    out = np.zeros(len(graph.text), dtype=np.int64)
-    first = np.searchsorted(graph.text, np.arange(len(texts) + 1))
-    for t, text in enumerate(texts):
-        nodes = slice(first[t], first[t + 1])
-        for kind, start, end in pattern_spans(text):
-            covered = (graph.start[nodes] < end) & (graph.end[nodes] > start)
-            out[nodes][covered] = KINDS.index(kind) + 1
-    return out
+def _pattern_labels(found: list[tuple[int, int]], spans: list[Span]) -> tuple[list[int], list[bool]]:
+    """The label of each token by the patterns, and whether its span goes on in the next token."""
+    labels, inner = [0] * len(found), [False] * len(found)
+    starts, ends = [start for start, _ in found], [end for _, end in found]
+    for kind, start, end in spans:
+        first, last = bisect_right(ends, start), bisect_left(starts, end)
+        for k in range(first, last):
+            labels[k], inner[k] = KINDS.index(kind) + 1, k + 1 < last
+    return labels, inner
 
 
 def fit_field(shapes: np.ndarray, labels: np.ndarray, neighbours: np.ndarray, skips: np.ndarray, steps: int = 400) -> Field:
     """Fit each kind of potential on its own: shapes by logistic regression, links by their label pairs.
 
-    Pair potentials are log ratios of seen to expected pairs, with prior counts
-    that favour equal labels on skip links. Without tokens all is label 0.
+    ``skips`` holds the labels at both ends of each skip link. Pair potentials are
+    log ratios of seen to expected pairs, with prior counts that favour equal labels
+    on skip links. Without tokens all is label 0.
     """
     n = len(KINDS) + 1
     weights = np.zeros((shapes.shape[1], n))
@@ -253,14 +314,14 @@ def fit_field(shapes: np.ndarray, labels: np.ndarray, neighbours: np.ndarray, sk
         weights += speed
     share = (np.bincount(labels, minlength=n) + 1.0) / (len(labels) + n)
 
-    def pairs(links: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    def pairs(ends: np.ndarray, prior: np.ndarray) -> np.ndarray:
         seen = prior.copy()
-        np.add.at(seen, (labels[links[:, 0]], labels[links[:, 1]]), 1.0)
+        np.add.at(seen, (ends[:, 0], ends[:, 1]), 1.0)
         seen = (seen + seen.T) / 2
         expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
         return np.log(seen / expected)
 
-    return Field(weights, pairs(neighbours, 20 * np.outer(share, share) + 1), pairs(skips, np.eye(n) * 20 + 1))
+    return Field(weights, pairs(labels[neighbours], 20 * np.outer(share, share) + 1), pairs(skips, np.eye(n) * 20 + 1))
 
 
 def _valid(kind: str, surface: str) -> bool:
@@ -275,12 +336,13 @@ def _valid(kind: str, surface: str) -> bool:
 
 def find_spans(field: Field, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
     """All spans of every text, by kind and then start; the last value tells pattern spans from added ones."""
-    graph = build_graph(texts)
+    patterns = [pattern_spans(text) for text in texts]
+    graph = build_graph(texts, patterns)
     labels = label(field, graph)
     first = np.searchsorted(graph.text, np.arange(len(texts) + 1)).tolist()
     out = []
-    for t, text in enumerate(texts):
-        spans = [(*span, True) for span in pattern_spans(text)]
+    for t, found in enumerate(patterns):
+        text, spans = texts[t], [(*span, True) for span in found]
         taken = sorted(span[1:3] for span in spans)
         reach = list(accumulate((end for _, end in taken), max))
         a, b = first[t], first[t + 1]
@@ -313,14 +375,18 @@ def fit_personal_data(
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = batch["_text"].tolist()
-            graph = build_graph(found)
-            previous = np.full((len(graph.text), 2), -1)
+            graph = build_graph(found, [pattern_spans(text) for text in found])
+            previous = np.full(len(graph.text), -1)
             place = np.arange(len(graph.text)) - np.searchsorted(graph.text, graph.text)
-            for column, links in enumerate((graph.neighbours, graph.skips)):
-                previous[links[:, 1], column] = place[links[:, 0]]
+            previous[graph.neighbours[:, 1]] = place[graph.neighbours[:, 0]]
+            # What a pattern recognises elsewhere in the text is no example of a harmless number.
+            linked, labels = graph.shared >= 0, graph.known.copy()
+            shared = np.where(linked, 0, -1)
+            shared[linked] = np.where(graph.possible[:, 0], 0, graph.possible.argmax(axis=1))[graph.shared[linked]]
+            labels = np.where((labels == 0) & (shared > 0), shared, labels)
             yield pd.DataFrame({
                 "id": batch["_id"].to_numpy()[graph.text], "place": place, "shape": graph.shape.tolist(),
-                "label": _pattern_labels(found, graph), "neighbour": previous[:, 0], "skip": previous[:, 1],
+                "label": labels, "neighbour": previous, "skip": shared,
             })
 
     rows = (
@@ -332,13 +398,10 @@ def fit_personal_data(
     )
     node = {key: i for i, key in enumerate(zip(rows["id"], rows["place"]))}
 
-    def links(column: str) -> np.ndarray:
-        ends = [(node[(i, p)], n) for n, (i, p) in enumerate(zip(rows["id"], rows[column])) if p >= 0]
-        return np.array(ends, dtype=np.int64).reshape(-1, 2)
-
+    neighbours = [(node[(i, p)], n) for n, (i, p) in enumerate(zip(rows["id"], rows["neighbour"])) if p >= 0]
     return fit_field(
         np.array(rows["shape"].tolist(), dtype=float).reshape(-1, 30), rows["label"].to_numpy(dtype=np.int64),
-        links("neighbour"), links("skip"),
+        np.array(neighbours, dtype=np.int64).reshape(-1, 2), rows.loc[rows["skip"] >= 0, ["label", "skip"]].to_numpy(dtype=np.int64),
     )
 
 

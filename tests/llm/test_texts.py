@@ -141,6 +141,11 @@ def test_skip_links_find_a_number_again(spark):
     text = "Call +1 (414) 555-7134 today. Version 4.0 of 2021 is out. Again: (414) 555-7134."
     spans = personal_data.find_spans(field, [text])[0]
     assert [(text[a:b], base) for _, a, b, base in spans] == [("+1 (414) 555-7134", True), ("(414) 555-7134", False)]
+    # Far more repeats than one, in other forms and beside other numbers.
+    for again in ("(414) 555-7134", "414-555-7134", "4145557134", "414 555 7134"):
+        text = "Call +1 (414) 555-7134 today. " + f"Version 4.0 of 2021: {again} is open. " * 40
+        found = [text[a:b] for _, a, b, base in personal_data.find_spans(field, [text])[0] if not base]
+        assert found == [again] * 40, again
     masked = docs.select("doc_id", personal_data.mask_personal_data(field, F.col("text")).alias("text")).collect()
     masked = {r["doc_id"]: r["text"] for r in masked}
     assert masked[0] == "call [PHONE] or write [EMAIL] about version 3. since 2019, from [IP] ok"

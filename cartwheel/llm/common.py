@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.tables import table_path
@@ -18,6 +20,20 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def usable_vector(vector: Column) -> Column:
+    """True for a vector with components, none of them null or infinite or not a number; else false or null."""
+    return (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def whole_numbers(vectors: pa.ListArray, scale: int, limit: int) -> np.ndarray:
+    """Vectors of one length as rows of the whole numbers floor(scale * x), each clipped to +-limit."""
+    sizes = np.unique(vectors.value_lengths().to_numpy(zero_copy_only=False))
+    if len(sizes) > 1:
+        raise ValueError(f"vectors must all have the same length, not {sizes.tolist()}")
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return np.clip(np.floor(flat * scale), -limit, limit).astype(np.int64).reshape(len(vectors), *sizes)
+
+
 def attach_to_members(members: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, largest: int = 1000) -> DataFrame:
     """Inner join of ``members`` with one row per group, safe when a few groups hold most rows.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 from cartwheel.llm import (
     chat_format,
     exact_copies,
+    hard_negatives,
     line_frequency,
     mixed_shards,
     page_text,
     personal_data,
     quality_trees,
     simhash_groups,
+    text_fingerprints,
     token_packing,
     unigram_pieces,
+    vector_codes,
 )
-from cartwheel.llm.common import corpus_table
+from cartwheel.llm.common import attach_to_members, corpus_table
+from cartwheel.session import write_table
 
 SHARDS = 24
 
@@ -120,3 +125,48 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     return unigram_pieces.encode_pieces(corpus_table(spark, root, "documents"), model, decoded_col="decoded").select(
         "doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code of every embedding as hex digits, its error, and the error of all embeddings with its label."""
+    vectors = corpus_table(spark, root, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    coded = write_table(
+        vector_codes.encode_vectors(vectors, codebooks)
+        .withColumn("code", F.array_join(F.transform("codes", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), ""))
+        .select("vec_id", "code", "error", F.coalesce(F.col("label").cast("string"), F.lit("")).alias("label_key")),
+        "vector-codes",
+    )
+    by_label = coded.groupBy("label_key").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("vectors"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return attach_to_members(coded, by_label, ["label_key"], "vectors").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def anchor_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, searched among all embeddings."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def edited_fingerprints(docs: DataFrame) -> DataFrame:
+    """Fingerprint of every document beside those of its edited text and of another document.
+
+    ``docs`` has ``doc_id``, ``text``, ``edited`` and ``next_id``, the other document.
+    """
+    version = F.struct(F.col("text"), F.lit(False).alias("is_edited"))
+    edited = F.struct(F.col("edited").alias("text"), F.lit(True).alias("is_edited"))
+    versions = docs.select(*(c for c in docs.columns if c not in ("text", "edited")), F.inline(F.array(version, edited)))
+    described = versions.withColumn("chars", F.length("text").cast("long")).withColumn("sha256", F.when(F.col("is_edited"), F.sha2("text", 256)))
+    prints = write_table(text_fingerprints.fingerprint_texts(described), "version-fingerprints")
+    originals = prints.where("NOT is_edited")
+    counted = text_fingerprints.count_near(originals.select("doc_id", "next_id", F.col("chars").alias("n_chars"), "fingerprint"))
+    changed = prints.where("is_edited").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("fingerprint").alias("edited"))
+    following = originals.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next"))
+    fingerprint = F.col("fingerprint")
+    return counted.join(changed, "doc_id").join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", text_fingerprints.as_hex(fingerprint).alias("fingerprint"),
+        text_fingerprints.as_hex(F.col("edited")).alias("edited_fingerprint"),
+        text_fingerprints.likeness(fingerprint, F.col("edited")).alias("near_edited"),
+        text_fingerprints.likeness(fingerprint, F.col("next")).alias("near_next"), "near_documents",
+    )

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import attach_to_members
+from cartwheel.llm.common import attach_to_members, maybe_among
 from cartwheel.session import write_table
 
 # Moduli below 2^31 keep a chunk's sum of byte * power below 2^53, exact in float64.
@@ -137,8 +137,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     suspects = attach_to_members(digests.select("doc_id", *key), shared, key, "n").select(
         F.col("doc_id").alias("suspect")
     ).distinct()
+    # Texts that pass without a copy do no harm: their chunks meet no others.
     compared = (
-        texts.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
+        texts.where(maybe_among(suspects, F.col("doc_id")))
         .select("text")
         .mapInArrow(_chunks, "fingerprint long, length long, chunk long, content binary")
         .groupBy(*key, "chunk")
@@ -167,11 +168,13 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Nulls, empty texts and repeated rows are treated as in ``exact_copies``.
     """
-    kept = exact_copies(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id"), "text_sha256")
+    copies = write_table(exact_copies(docs, id_col, text_col), "exact-copies")
+    ids = docs.select(F.col(id_col).cast("long").alias("doc_id"))
+    repeated = ids.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only rows that are dropped, or share their id with another, have to meet the verdicts.
+    doubtful = maybe_among(copies.where("NOT kept").select("doc_id").unionByName(repeated), F.col(id_col).cast("long"))
     content = F.sha2(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[ \t\n\x0B\f\r]+", " "), 256)
-    marked = docs.withColumn("_content", content)
-    return (
-        marked.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_content") == F.col("text_sha256")), "left_semi")
-        .dropDuplicates([id_col, "_content"])
-        .drop("_content")
-    )
+    verdicts = copies.where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
+    rows = docs.where(doubtful).select(F.struct(F.col(id_col).cast("long").alias("doc_id"), content.alias("text_sha256")).alias("key"), F.struct(*docs.columns).alias("row"))
+    judged = rows.join(verdicts, rows["key"].eqNullSafe(verdicts["key"]), "left_semi").dropDuplicates(["key"])
+    return docs.where(~doubtful).unionByName(judged.select("row.*"))

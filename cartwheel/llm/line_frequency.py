@@ -20,8 +20,10 @@ from cartwheel.session import write_table
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-# A line in more different texts of one host than this is template text.
-MAX_TEXTS_PER_HOST = 20
+# A line in more than this share of a host's different texts is template text,
+MAX_SHARE_OF_HOST = 0.1
+# unless so few texts have it that they prove nothing.
+MIN_TEXTS = 20
 # A document is depleted when more than this share of its words is template text.
 MAX_TEMPLATE_SHARE = 0.8
 
@@ -104,14 +106,14 @@ def drop_lines(text: Column, numbers: Column) -> Column:
 def judge_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
     min_words: int = MIN_WORDS, max_repeated_share: float = MAX_REPEATED_SHARE,
-    max_texts_per_host: int = MAX_TEXTS_PER_HOST, max_template_share: float = MAX_TEMPLATE_SHARE,
+    max_share_of_host: float = MAX_SHARE_OF_HOST, min_texts: int = MIN_TEXTS, max_template_share: float = MAX_TEMPLATE_SHARE,
 ) -> DataFrame:
     """Word statistics, template lines and a verdict for every document.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too few
-    words, or too many in repeated three-word windows), ``kept``, ``template_chars``
-    and ``template_lines`` (numbers for ``drop_lines``).
+    words, or too many in repeated three-word windows), ``kept``, ``template_chars``,
+    ``template_lines`` (numbers for ``drop_lines``) and ``text_key`` (hash of the text).
 
     Copies of one text count once per host, so a page is not template text merely
     because it was copied. A null text has no words and fails. A null host is a
@@ -136,18 +138,23 @@ def judge_lines(
             F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
             bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.xxhash64(text).alias("text_key"),
+            F.xxhash64(F.col(host_col)).alias("host"),
             line_keys(text, F.col(host_col)).alias("lines"),
         ),
         "judged-lines",
     )
-    found = judged.select("row", "text_key", F.inline("lines"))
+    found = judged.select("row", "text_key", "host", F.inline("lines"))
+    texts_of_host = judged.groupBy("host").agg(F.count_distinct("text_key").alias("host_texts"))
     frequent = write_table(
-        found.groupBy("key").agg(F.count_distinct("text_key").alias("texts"), F.count(F.lit(1)).alias("uses"))
-        .where(F.col("texts") > max_texts_per_host),
+        found.groupBy("key").agg(F.max("host").alias("host"), F.count_distinct("text_key").alias("texts"), F.count(F.lit(1)).alias("uses"))
+        .where(F.col("texts") > min_texts)
+        .join(texts_of_host, "host")
+        .where(F.col("texts") > F.col("host_texts") * F.lit(max_share_of_host))
+        .select("key", "uses"),
         "template-lines",
     )
     template = (
-        attach_to_members(found.drop("text_key"), frequent, ["key"], "uses")
+        attach_to_members(found.drop("text_key", "host"), frequent, ["key"], "uses")
         .groupBy("row")
         .agg(F.sum("chars").alias("template_chars"), F.sum("words").alias("template_words"), F.sort_array(F.collect_list("line")).alias("template_lines"))
     )
@@ -161,6 +168,24 @@ def judge_lines(
             "doc_id", words.alias("n_words"), F.col("counted.word_chars").alias("word_chars"), "n_symbols", "n_dup_lines", repeated.alias("n_repeat_words"),
             "base_failed",
             (~F.col("base_failed") & (F.col("template_words") <= words * F.lit(max_template_share))).alias("kept"),
-            "template_chars", F.coalesce("template_lines", F.array().cast("array<int>")).alias("template_lines"),
+            "template_chars", F.coalesce("template_lines", F.array().cast("array<int>")).alias("template_lines"), "text_key",
         )
     )
+
+
+def with_cleaned_text(judged: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``judged`` with ``cleaned``: the text without its template lines, or null where nothing is taken out.
+
+    ``judged`` comes from ``judge_lines`` over ``docs`` and should be a written table.
+    Only texts with template lines are read into the result.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.struct("doc_id", "text_key")
+    changed = judged.where(F.size("template_lines") > 0).select(key.alias("_key"), "template_lines").dropDuplicates(["_key"])
+    cleaned = (
+        docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key")).alias("_key"), text.alias("_text"))
+        .dropDuplicates(["_key"])
+        .join(changed, "_key")
+        .select("_key", drop_lines(F.col("_text"), F.col("template_lines")).alias("cleaned"))
+    )
+    return judged.withColumn("_key", key).join(cleaned, "_key", "left").drop("_key")

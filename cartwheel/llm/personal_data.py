@@ -35,6 +35,8 @@ KINDS = ("email", "ip", "card", "phone")
 # Bounds of the fitting sample.
 SAMPLE_DOCUMENTS = 4_000
 SAMPLE_TOKENS = 60_000
+# Texts are labelled together up to this length.
+LABELLED_CHARS = 1 << 21
 # Numbers are linked by so many last digits; no kind of number has more than MOST_DIGITS.
 LINKED_DIGITS = 7
 MOST_DIGITS = 19
@@ -114,32 +116,33 @@ def tokens(text: str) -> list[tuple[int, int]]:
     return found
 
 
+SHAPE_FEATURES = 30
 _DIGIT_STEPS = np.array([1, 2, 3, 5, 8, 12, 16, 20])
 
 
-def shape(token: str, run_digits: int, plus_before: bool) -> list[float]:
+def shape(token: str, run_digits: int, plus_before: bool) -> bytes:
     """What a token looks like, as 0/1 features; ``run_digits`` counts its whole run of neighbours."""
     digits = _NOT_DIGIT.sub("", token)
     parts = token.split(".")
     steps = np.searchsorted(_DIGIT_STEPS, len(digits), side="right")
     run = np.searchsorted(_DIGIT_STEPS, run_digits, side="right")
     letters = any(c.isalpha() for c in token)
-    out = [0.0] * 30
-    out[0] = 1.0
-    out[1] = float("@" in token)
-    out[2] = float("@" in token and "." in token.partition("@")[2])
-    out[3] = float(letters)
-    out[4] = float(digits == token)
-    out[5] = float(len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 for p in parts))
-    out[6] = float(token[0] == "+")
-    out[7] = float(token[0] == "(")
-    out[8] = float("-" in token and not letters)
-    out[9] = float(any(c in "=/:\"" for c in token))
-    out[10] = float(len(digits) > 12 and luhn(digits))
-    out[11] = float(plus_before)
-    out[12 + steps] = 1.0
-    out[21 + run] = 1.0
-    return out
+    out = bytearray(SHAPE_FEATURES)
+    out[0] = 1
+    out[1] = "@" in token
+    out[2] = "@" in token and "." in token.partition("@")[2]
+    out[3] = letters
+    out[4] = digits == token
+    out[5] = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 for p in parts)
+    out[6] = token[0] == "+"
+    out[7] = token[0] == "("
+    out[8] = "-" in token and not letters
+    out[9] = any(c in "=/:\"" for c in token)
+    out[10] = len(digits) > 12 and luhn(digits)
+    out[11] = plus_before
+    out[12 + steps] = 1
+    out[21 + run] = 1
+    return bytes(out)
 
 
 @dataclass
@@ -212,7 +215,8 @@ def _shared_nodes(text: str, found: list[tuple[int, int]], known: list[int], inn
 
 def build_graph(texts: list[str], patterns: list[list[Span]]) -> Graph:
     """One node per token, and one shared node for each number or address that a text repeats."""
-    owner, starts, ends, shapes, neighbours, labels, shared, kinds = [], [], [], [], [], [], [], []
+    owner, starts, ends, neighbours, labels, shared, kinds = [], [], [], [], [], [], []
+    shapes = bytearray()  # one byte per feature, as a batch can hold very many numbers
     for t, text in enumerate(texts):
         found = tokens(text)
         known, inner = _pattern_labels(found, patterns[t])
@@ -237,11 +241,12 @@ def build_graph(texts: list[str], patterns: list[list[Span]]) -> Graph:
                 first, last = starts[run[0]], end
                 digits = len(_NOT_DIGIT.sub("", text[first:last]))
                 plus = text[first] == "+"
-                shapes.extend(shape(text[starts[n]:ends[n]], digits, plus and n != run[0]) for n in run)
+                for n in run:
+                    shapes += shape(text[starts[n]:ends[n]], digits, plus and n != run[0])
     whole = lambda rows: np.array(rows, dtype=np.int64)
     possible = [[not k or label in k for label in range(len(KINDS) + 1)] for k in kinds]
     return Graph(
-        whole(owner), whole(starts), whole(ends), np.array(shapes, dtype=float).reshape(-1, 30), whole(neighbours).reshape(-1, 2),
+        whole(owner), whole(starts), whole(ends), np.frombuffer(shapes, dtype=np.uint8).reshape(-1, SHAPE_FEATURES), whole(neighbours).reshape(-1, 2),
         whole(labels), whole(shared), np.array(possible, dtype=bool).reshape(-1, len(KINDS) + 1),
     )
 
@@ -254,7 +259,8 @@ def _log_normal(scores: np.ndarray) -> np.ndarray:
 def label(field: Field, graph: Graph) -> np.ndarray:
     """The likeliest label of every token, by sum-product message passing over all links until the messages settle."""
     n = len(graph.text)
-    own = np.vstack([graph.shape @ field.shape, np.where(graph.possible, 0.0, -50.0)])
+    looks = [graph.shape[at:at + (1 << 16)] @ field.shape for at in range(0, n, 1 << 16)]
+    own = np.vstack([*looks, np.where(graph.possible, 0.0, -50.0)])
     linked = np.flatnonzero(graph.shared >= 0)
     # The same number is the same kind of data, whatever a repeat looks like.
     own[linked] += own[n + graph.shared[linked]]
@@ -334,8 +340,22 @@ def _valid(kind: str, surface: str) -> bool:
     return least <= digits <= most and bool(re.fullmatch(r"[+(]?[0-9][0-9 ().+-]*", surface))
 
 
-def find_spans(field: Field, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
-    """All spans of every text, by kind and then start; the last value tells pattern spans from added ones."""
+def find_spans(field: Field, texts: list[str | None]) -> list[list[tuple[str, int, int, bool]]]:
+    """All spans of every text, by kind and then start; the last value tells pattern spans from added ones.
+
+    Texts are labelled some at a time, up to a number of characters, so that memory does not grow with their count.
+    """
+    out, part, chars = [], [], 0
+    for text in texts:
+        part.append(text or "")
+        chars += len(part[-1])
+        if chars > LABELLED_CHARS:
+            out += _spans_together(field, part)
+            part, chars = [], 0
+    return out + _spans_together(field, part)
+
+
+def _spans_together(field: Field, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
     patterns = [pattern_spans(text) for text in texts]
     graph = build_graph(texts, patterns)
     labels = label(field, graph)
@@ -413,7 +433,7 @@ def personal_data(field: Field, text: Column) -> Column:
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = find_spans(field, [t or "" for t in texts])
+            found = find_spans(field, texts)
             yield pd.Series([[dict(zip(("kind", "start", "end", "base"), s)) for s in spans] for spans in found], dtype=object)
 
     return pandas_udf(run, SPANS)(text)
@@ -425,7 +445,7 @@ def mask_personal_data(field: Field, text: Column) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             out = []
-            for text, spans in zip(texts, find_spans(field, [t or "" for t in texts])):
+            for text, spans in zip(texts, find_spans(field, texts)):
                 parts, done = [], 0
                 for kind, start, end, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
                     if end > done:

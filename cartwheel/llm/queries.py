@@ -45,8 +45,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def template_line_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts, template lines and the verdict of the quality rules for every document."""
-    return line_frequency.judge_lines(corpus_table(spark, root, "documents"))
+    """Word counts, the verdict of the quality rules and, where lines are template text, the text without them."""
+    docs = corpus_table(spark, root, "documents")
+    judged = write_table(line_frequency.judge_lines(docs), "judged-documents")
+    return line_frequency.with_cleaned_text(judged, docs).drop("text_key")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

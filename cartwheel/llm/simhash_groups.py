@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import attach_to_members
+from cartwheel.llm.common import attach_to_members, maybe_among
 from cartwheel.llm.components import connected_components
 from cartwheel.session import write_table
 
@@ -217,10 +217,10 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Documents with a null id are kept: nothing names them as a copy.
     """
-    dropped = (
-        simhash_groups(docs, id_col, text_col)
-        .where("doc_id != component_id")
-        .select(F.col("doc_id").alias("_dropped_id"))
-        .distinct()
+    dropped = write_table(
+        simhash_groups(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias("_dropped_id")).distinct(),
+        "near-copies",
     )
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    # Most documents are surely not dropped, and stay where they are.
+    doubtful = maybe_among(dropped, F.col(id_col).cast("long"))
+    return docs.where(~doubtful).unionByName(docs.where(doubtful).join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti"))

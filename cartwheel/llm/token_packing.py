@@ -30,7 +30,7 @@ END_OF_DOCUMENT = 1
 BLOCK_PIECES = 384
 PIECE_TOKENS = 512
 # Cached words per Python worker; the cache is emptied when full, which changes no result.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

@@ -261,3 +261,44 @@ def test_tables_of_pieces_decode(spark):
     odd = [(byte_ids[0x61:0x63], "ab"), ([byte_ids[0x61], byte_ids[0xF0]], "a\ufffd"), ([], ""), (None, None)]
     rows = unigram_pieces.decode_pieces(spark.createDataFrame(odd, "pieces array<int>, wanted string"), model).collect()
     assert [r["text"] for r in rows] == [r["wanted"] for r in rows]
+
+
+def test_names_inside_an_article_leave_the_decision_to_words_and_links():
+    text = "<p>" + "A paragraph of the article that goes on for quite a few words, as they do. " * 2 + "</p>"
+    own = re.sub("<.*?>", "", text).strip()
+    assert main_text(f"<article><div class='content has-sidebar'>{text}</div></article>") == own
+    for name in ("entry-header", "widget-title", "search-results", "related-work", "toc"):
+        assert main_text(f"<article><div class='{name}'><h2>A title</h2></div>{text}</article>") == f"A title\n{own}"
+        assert main_text(f"<article><div class='{name}'>{text}</div></article>") == own
+        # The same words as links are navigation.
+        links = f"<ul class='{name}'><li><a href='#a'>A title</a></li><li><a href='#b'>Another</a></li></ul>"
+        assert main_text(f"<article>{text}{links}</article>") == own
+    assert main_text(f"<article>{text}<div class='advert'>Buy it now</div><div class='cookie-notice'>We use cookies.</div></article>") == own
+    assert main_text("<article><p>It holds that <math><mi>a</mi><mo>=</mo><mi>b</mi></math>.</p><fieldset>A boxed remark.</fieldset></article>") == "It holds that a=b.\nA boxed remark."
+
+
+def test_words_and_links_decide_on_pages_without_an_article():
+    long, short = "Enough words to be a sentence of the main text of this page, and more of them. " * 2, "Two words"
+    assert main_text(f"<div><p>{long}</p></div>") == long.strip()
+    assert main_text(f"<div><p><a href='x'>{long}</a></p></div>") == ""
+    assert main_text(f"<div><p>{short}</p></div>") == ""
+
+
+def test_template_limit_grows_with_the_host_and_lines_are_removed(spark):
+    rng = random.Random(21)
+    fresh = lambda n: " ".join(f"w{rng.randint(0, 10**9)}" for _ in range(n))
+    notice, saying = fresh(8), fresh(8)
+
+    def host(copies):
+        """Of 250 texts each time, 100 hold the notice and 24 the saying."""
+        texts = [f"{notice}\n{fresh(60)}" if i < 100 else f"{saying}\n{fresh(60)}" if i < 124 else fresh(60) for _ in range(copies) for i in range(250)]
+        return spark.createDataFrame([(i, t, "h") for i, t in enumerate([*texts, None])], "doc_id long, text string, source string"), texts
+
+    for copies in (1, 10):
+        docs, texts = host(copies)
+        judged = line_frequency.judge_lines(docs)
+        for r in line_frequency.with_cleaned_text(judged, docs).collect():
+            has = r.doc_id < len(texts) and texts[r.doc_id].startswith(notice)
+            assert r.template_lines == ([0] if has else [])
+            assert r.cleaned == (texts[r.doc_id].split("\n")[1] if has else None)
+    assert line_frequency.judge_lines(docs.where("doc_id < 0")).count() == 0

@@ -181,11 +181,14 @@ def with_cleaned_text(judged: DataFrame, docs: DataFrame, id_col: str = "doc_id"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = F.struct("doc_id", "text_key")
-    changed = judged.where(F.size("template_lines") > 0).select(key.alias("_key"), "template_lines").dropDuplicates(["_key"])
+    # Written first, so that Spark knows its size and spares the texts a shuffle where it is small.
+    changed = write_table(
+        judged.where(F.size("template_lines") > 0).select(key.alias("_key"), "template_lines").dropDuplicates(["_key"]), "changed-documents"
+    )
     cleaned = (
         docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key")).alias("_key"), text.alias("_text"))
-        .dropDuplicates(["_key"])
         .join(changed, "_key")
+        .dropDuplicates(["_key"])
         .select("_key", drop_lines(F.col("_text"), F.col("template_lines")).alias("cleaned"))
     )
     return judged.withColumn("_key", key).join(cleaned, "_key", "left").drop("_key")

@@ -34,36 +34,40 @@ def whole_numbers(vectors: pa.ListArray, scale: int, limit: int) -> np.ndarray:
     return np.clip(np.floor(flat * scale), -limit, limit).astype(np.int64).reshape(len(vectors), *sizes)
 
 
-# Size of the bit set behind ``maybe_among``: 16 MB, whatever the number of keys.
+# Size of the bit set of a ``KeyFilter``: 16 MB, whatever the number of keys.
 FILTER_BITS = 1 << 27
 
 
-def maybe_among(keys: DataFrame, key: Column) -> Column:
-    """False only where ``key`` is surely not in the single column of ``keys``; nulls are keys like any other.
+class KeyFilter:
+    """Tells which keys are surely not in the single column of ``keys``; nulls are keys like any other.
 
     The keys set bits by their hash, in a bit set of fixed size that every task gets. It
     spares most rows a join: only those that pass it have to meet the keys.
     """
-    spark = keys.sparkSession
 
-    def place(of: Column) -> Column:
-        return F.pmod(F.xxhash64(of), F.lit(FILTER_BITS))
-
-    words = (
-        keys.select(place(F.col(keys.columns[0])).alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits"))
-        .toArrow()  # at most one row per 64 bits
-    )
-    bits = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    shared = spark.sparkContext.broadcast(bits)
-
-    def run(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
-
-    return F.arrow_udf(run, "boolean")(place(key))
+    def __init__(self, keys: DataFrame):
+        words = (
+            keys.select(self.place(F.col(keys.columns[0])).alias("place"))
+            .groupBy(F.shiftright("place", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits"))
+            .toArrow()  # at most one row per 64 bits
+        )
+        bits = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
+        bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+        self._bits = keys.sparkSession.sparkContext.broadcast(bits)
+
+    @staticmethod
+    def place(key: Column) -> Column:
+        """The number of the bit for a key."""
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+    def holds(self, places: np.ndarray) -> np.ndarray:
+        """Whether bits are set; for use in tasks that have ``place`` as a column."""
+        return (self._bits.value[places >> 6] >> (places & 63) & 1).astype(bool)
+
+    def may_hold(self, key: Column) -> Column:
+        """False where a key is surely not among the keys."""
+        return F.arrow_udf(lambda places: pa.array(self.holds(places.to_numpy())), "boolean")(self.place(key))
 
 
 def attach_to_members(members: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, largest: int = 1000) -> DataFrame:

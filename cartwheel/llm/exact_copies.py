@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import attach_to_members, maybe_among
+from cartwheel.llm.common import KeyFilter, attach_to_members
 from cartwheel.session import write_table
 
 # Moduli below 2^31 keep a chunk's sum of byte * power below 2^53, exact in float64.
@@ -100,21 +100,26 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(suspects: KeyFilter):
+    """The chunks of every text that may share its fingerprint; the others are not even hashed."""
     names = ["fingerprint", "length", "chunk", "content"]
-    for batch in batches:
-        rows, held = [], 0
-        for text in batch.column(0):
-            data = collapse_spaces(text.as_py() or b"")
-            a, b, n = fingerprint(data)
-            for at in range(0, max(n, 1), CHUNK):
-                rows.append((a << 31 | b, n, at // CHUNK, data[at:at + CHUNK]))
-                held += CHUNK if n > CHUNK else n
-                if held > 1 << 24:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
-                    rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, held = [], 0
+            for text in batch.column(1).filter(pa.array(suspects.holds(batch.column(0).to_numpy()))):
+                data = collapse_spaces(text.as_py() or b"")
+                a, b, n = fingerprint(data)
+                for at in range(0, max(n, 1), CHUNK):
+                    rows.append((a << 31 | b, n, at // CHUNK, data[at:at + CHUNK]))
+                    held += CHUNK if n > CHUNK else n
+                    if held > 1 << 24:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                        rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+    return run
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,9 +144,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ).distinct()
     # Texts that pass without a copy do no harm: their chunks meet no others.
     compared = (
-        texts.where(maybe_among(suspects, F.col("doc_id")))
-        .select("text")
-        .mapInArrow(_chunks, "fingerprint long, length long, chunk long, content binary")
+        texts.select(KeyFilter.place(F.col("doc_id")).alias("place"), "text")
+        .mapInArrow(_chunks(KeyFilter(suspects)), "fingerprint long, length long, chunk long, content binary")
         .groupBy(*key, "chunk")
         .agg(F.min("content").alias("low"), F.max("content").alias("high"))
     )
@@ -172,7 +176,7 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids = docs.select(F.col(id_col).cast("long").alias("doc_id"))
     repeated = ids.groupBy("doc_id").count().where("count > 1").select("doc_id")
     # Only rows that are dropped, or share their id with another, have to meet the verdicts.
-    doubtful = maybe_among(copies.where("NOT kept").select("doc_id").unionByName(repeated), F.col(id_col).cast("long"))
+    doubtful = KeyFilter(copies.where("NOT kept").select("doc_id").unionByName(repeated)).may_hold(F.col(id_col).cast("long"))
     content = F.sha2(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[ \t\n\x0B\f\r]+", " "), 256)
     verdicts = copies.where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
     rows = docs.where(doubtful).select(F.struct(F.col(id_col).cast("long").alias("doc_id"), content.alias("text_sha256")).alias("key"), F.struct(*docs.columns).alias("row"))

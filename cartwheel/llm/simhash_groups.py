@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import attach_to_members, maybe_among
+from cartwheel.llm.common import KeyFilter, attach_to_members
 from cartwheel.llm.components import connected_components
 from cartwheel.session import write_table
 
@@ -222,5 +222,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "near-copies",
     )
     # Most documents are surely not dropped, and stay where they are.
-    doubtful = maybe_among(dropped, F.col(id_col).cast("long"))
+    doubtful = KeyFilter(dropped).may_hold(F.col(id_col).cast("long"))
     return docs.where(~doubtful).unionByName(docs.where(doubtful).join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti"))

@@ -30,7 +30,7 @@ END_OF_DOCUMENT = 1
 BLOCK_PIECES = 384
 PIECE_TOKENS = 512
 # Cached words per Python worker; the cache is emptied when full, which changes no result.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -147,7 +147,7 @@ class WordTokenizer:
         return found
 
 
-def _slices(texts: pa.Array, most_bytes: int = 1 << 25) -> Iterator[tuple[int, pa.Array]]:
+def _slices(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of an array, each with one text or at most ``most_bytes``."""
     sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0

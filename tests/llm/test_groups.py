@@ -59,9 +59,12 @@ def test_different_texts_with_one_fingerprint_stay_apart(spark, monkeypatch):
         for batch in real(batches):
             yield batch.set_column(1, "fingerprint", np_zero(len(batch))).set_column(2, "length", np_zero(len(batch)))
 
-    def colliding_chunks(batches):
-        for batch in chunks(batches):
-            yield batch.set_column(0, "fingerprint", np_zero(len(batch))).set_column(1, "length", np_zero(len(batch)))
+    def colliding_chunks(suspects):
+        def run(batches):
+            for batch in chunks(suspects)(batches):
+                yield batch.set_column(0, "fingerprint", np_zero(len(batch))).set_column(1, "length", np_zero(len(batch)))
+
+        return run
 
     def np_zero(n):
         import pyarrow as pa

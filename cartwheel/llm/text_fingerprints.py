@@ -15,7 +15,6 @@ bits are counted in four rows per word, so that each aggregate stays small and f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 

@@ -11,6 +11,7 @@ of a rule may hold several items.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -113,30 +114,37 @@ def frequent_itemsets(spark: SparkSession, root: str, country: str = "Germany",
     return mine_itemsets(basket_items(spark, root, country), min_support)
 
 
-def _bit(i):
-    return F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("long"))
+def rules_from_itemsets(itemsets: DataFrame, min_confidence: float = 0.0) -> DataFrame:
+    """Rules A => C above ``min_confidence`` with A, C non-empty, disjoint and A u C frequent, with seven metrics.
 
-
-def rules_from_itemsets(itemsets: DataFrame) -> DataFrame:
-    """Every rule A => C with A, C non-empty, disjoint and A u C frequent, with seven metrics.
-
-    Each item set of size k is split into its 2^k - 2 proper ordered halves by
-    enumerating bit masks; the halves' supports come from joining back to the
-    item sets (every subset of a frequent set is frequent).
+    Consequents grow by one item per step. Moving an item from A to C never raises
+    the confidence, so a rule at or below the floor is not grown further. Items join in
+    ascending order, which reaches every consequent once. Supports come from
+    joining back to the item sets (every subset of a frequent set is frequent).
     """
-    multi = itemsets.where(F.col("n_items") >= 2)
-    masks = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.col("n_items")).cast("long") - F.lit(2))
-    split = multi.select(
-        "items", "support", F.explode(masks).alias("mask")
-    ).select(
-        "support",
-        F.filter("items", lambda x, i: _bit(i) != 0).alias("antecedents"),
-        F.filter("items", lambda x, i: _bit(i) == 0).alias("consequents"),
-    )
     sup = itemsets.select("items", "support")
-    a = sup.withColumnsRenamed({"items": "antecedents", "support": "antecedent_support"})
+    whole = sup.where(F.size("items") >= 2)
+    longest = itemsets.agg(F.max(F.size("items"))).first()[0] or 0
+    antecedents = sup.withColumnsRenamed({"items": "antecedents", "support": "antecedent_support"})
+    grown = whole.select("support", F.col("items").alias("antecedents"), F.array().cast("array<string>").alias("consequents"))
+    steps = []
+    for _ in range(longest - 1):
+        later = F.filter("antecedents", lambda x: F.coalesce(x > F.element_at("consequents", -1), F.lit(True)))
+        candidates = (
+            grown.where(F.size("antecedents") >= 2)
+            .withColumn("item", F.explode(F.when(F.size("consequents") == 0, F.col("antecedents")).otherwise(later)))
+            .select(
+                "support",
+                F.array_remove("antecedents", F.col("item")).alias("antecedents"),
+                F.array_append("consequents", F.col("item")).alias("consequents"),
+            )
+        )
+        step = candidates.join(antecedents, "antecedents").where(F.col("support") > min_confidence * F.col("antecedent_support"))
+        steps.append(reliable_checkpoint(step))
+        grown = steps[-1].drop("antecedent_support")
     c = sup.withColumnsRenamed({"items": "consequents", "support": "consequent_support"})
-    rules = split.join(a, "antecedents").join(c, "consequents")
+    found = reduce(DataFrame.unionByName, steps, grown.withColumn("antecedent_support", F.lit(0.0)).where(F.lit(False)))
+    rules = found.join(c, "consequents")
     confidence = F.col("support") / F.col("antecedent_support")
     return rules.select(
         "antecedents", "consequents", "antecedent_support", "consequent_support", "support",
@@ -168,8 +176,8 @@ def country_rules(
     its subsets, so mining at ``max(min_support, rule_support)`` gives exactly
     the same rules while enumerating far fewer item sets.
     """
-    itemsets = frequent_itemsets(spark, root, country, max(min_support, rule_support))
-    return filter_rules(rules_from_itemsets(itemsets), rule_support, rule_confidence, rule_lift)
+    itemsets = reliable_checkpoint(frequent_itemsets(spark, root, country, max(min_support, rule_support)))
+    return filter_rules(rules_from_itemsets(itemsets, rule_confidence), rule_support, rule_confidence, rule_lift)
 
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -119,11 +119,14 @@ def gamma_gamma_loglik(d: dict[str, np.ndarray], par: dict[str, float]) -> np.nd
 
 
 def fit_gamma_gamma(inputs: DataFrame, penalizer: float = 0.01) -> dict[str, float]:
+    """Fit p, q, v of the order values. Raises if the search ends without a minimum."""
     data = inputs.groupBy(F.col("frequency").alias("x"), F.col("monetary_avg").alias("m")).agg(
         F.count(F.lit(1)).cast("double").alias("w")
     ).persist()
-    params, _ = minimize_penalized_nll(data, gamma_gamma_loglik, ["p", "q", "v"], penalizer)
+    params, report = minimize_penalized_nll(data, gamma_gamma_loglik, ["p", "q", "v"], penalizer)
     data.unpersist()
+    if report["at_boundary"] or not report["grad_norm"] < 1e-4:
+        raise RuntimeError(f"the order value model did not converge: {report}")
     return params
 
 

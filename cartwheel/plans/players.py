@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,15 +206,11 @@ def salary_regression(spark: SparkSession, root: str, seed: int = 42, test_fract
     lr = LinearRegression(featuresCol="features", labelCol="Salary", solver="normal", regParam=0.0, fitIntercept=True)
     model = lr.fit(assembled.where(F.col("split") == "train"))
     scored = model.transform(assembled)
-    mean_y = F.avg("Salary").over(Window.partitionBy("split"))
-    return (
-        scored.withColumn("_dev", F.pow(F.col("Salary") - mean_y, 2))
-        .groupBy("split")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sqrt(F.avg(F.pow(F.col("Salary") - F.col("prediction"), 2))).alias("rmse"),
-            (F.lit(1.0) - F.sum(F.pow(F.col("Salary") - F.col("prediction"), 2)) / F.sum("_dev")).alias("r2"),
-        )
+    squared_error = F.pow(F.col("Salary") - F.col("prediction"), 2)
+    return scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(squared_error)).alias("rmse"),
+        (F.lit(1.0) - F.try_divide(F.avg(squared_error), F.var_pop("Salary"))).alias("r2"),
     )
 
 

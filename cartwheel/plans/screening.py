@@ -14,7 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.classify import binary_metrics, exact_knn, grouped_binary_metrics, stratified_folds
+from cartwheel.operators.classify import binary_metrics, grouped_binary_metrics, stratified_folds
+from cartwheel.operators.neighbours import exact_knn
 from cartwheel.operators.profile import equal_width_histogram
 from cartwheel.operators.quantiles import exact_quantiles_many
 from cartwheel.plans.players import robust_scale, split_label

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import stats
 from cartwheel.functions.lists import bracket_list, has_element
-from cartwheel.operators.classify import exact_knn, stratified_folds
+from cartwheel.operators.classify import grouped_binary_metrics, stratified_folds
+from cartwheel.operators.neighbours import exact_knn
 from cartwheel.operators.quantiles import QUINTILE_EDGES, quantile_bin, quantiles_by_group
 from cartwheel.operators.ranking import global_row_number
 from cartwheel.plans.baskets import recommend_from_rules, rules_from_itemsets
@@ -164,8 +165,55 @@ def test_exact_knn_matches_brute_force(spark):
         assert [n for _, n in sorted(by_q[qi])] == best
 
 
+def test_neighbours_of_other_folds_among_crowds_and_gaps(spark):
+    rng = np.random.default_rng(8)
+    pts = rng.normal(size=(500, 2)).round(1)
+    pts[:170] = pts[0]  # a third of the rows lie on one spot
+    pts[499] = np.nan
+    keys = np.arange(500)
+    df = spark.createDataFrame(pd.DataFrame({"id": keys, "a": pts[:, 0], "b": pts[:, 1], "fold": keys % 3}))
+    got = {}
+    for row in exact_knn(df, df, "id", ["a", "b"], k=4, block_rows=20, exclude_same="fold", max_cells=12).collect():
+        got.setdefault(row["q"], []).append((row["rank"], row["n"]))
+    assert len(got) == 499
+    for i in keys[:499]:
+        others = keys[:499][keys[:499] % 3 != i % 3]
+        distance = (pts[i, 0] - pts[others, 0]) ** 2 + (pts[i, 1] - pts[others, 1]) ** 2
+        assert [n for _, n in sorted(got[i])] == list(others[np.lexsort((others, distance))[:4]])
+
+
+def test_neighbours_in_an_empty_or_short_table(spark):
+    df = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id long, a double")
+    assert exact_knn(df, df.where("id > 5"), "id", ["a"]).collect() == []
+    assert sorted((r["q"], r["n"]) for r in exact_knn(df, df, "id", ["a"], k=3).collect()) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_metrics_per_group_match_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    rows = [(["a", "b", None][i % 3], float(s), int(y)) for i, (s, y) in enumerate(zip(rng.integers(0, 6, 300) / 5, rng.integers(0, 2, 300)))]
+    rows.append(("single class", 0.5, 1))
+    df = spark.createDataFrame(rows, "model string, score double, y int").selectExpr("*", "int(score > 0.5) AS predicted")
+    got = {r["model"]: r for r in grouped_binary_metrics(df, ["model"], "predicted", "y", "score").collect()}
+    assert got["single class"]["roc_auc"] is None
+    for name in ("a", "b", None):
+        own = [(s, y) for m, s, y in rows if m == name]
+        pairs = [(p > n) + 0.5 * (p == n) for p, y in own if y for n, z in own if not z]
+        assert got[name]["roc_auc"] == pytest.approx(np.mean(pairs))
+        assert got[name]["accuracy"] == pytest.approx(np.mean([(s > 0.5) == bool(y) for s, y in own]))
+
+
 def test_stratified_folds_are_balanced(spark):
     df = spark.createDataFrame([(i, int(i % 10 < 3)) for i in range(200)], "id long, y int")
     folds = stratified_folds(df, "id", "y", k=5).groupBy("fold", "y").count().collect()
     counts = {(r["fold"], r["y"]): r["count"] for r in folds}
     assert sorted(counts.values()) == [12] * 5 + [28] * 5
+
+
+def test_rules_below_the_confidence_floor_are_not_grown(spark):
+    sets = [(["a"], 1, 0.9), (["b"], 1, 0.3), (["c"], 1, 0.3), (["a", "b"], 2, 0.25), (["a", "c"], 2, 0.25), (["b", "c"], 2, 0.2), (["a", "b", "c"], 3, 0.2)]
+    itemsets = spark.createDataFrame(sets, "items array<string>, n_items int, support double")
+    key = lambda r: (tuple(r["antecedents"]), tuple(r["consequents"]))
+    every = {key(r): r["confidence"] for r in rules_from_itemsets(itemsets).collect()}
+    kept = {key(r): r["confidence"] for r in rules_from_itemsets(itemsets, 0.5).collect()}
+    assert len(every) == 12
+    assert kept == {k: c for k, c in every.items() if c > 0.5}

@@ -198,9 +198,8 @@ def cltv_prediction(spark: SparkSession, root: str) -> DataFrame:
     return write_table(_prediction(spark, root), "cltv_prediction")
 
 
-def cltv_segments(spark: SparkSession, root: str) -> DataFrame:
+def value_segments(pred: DataFrame) -> DataFrame:
     """Min-max scaled six-month value cut into quartile segments S4 (low) .. S1, with std, mean and sum."""
-    pred = write_table(_prediction(spark, root), "cltv_prediction")
     lo_hi = pred.select(F.struct(F.min("clv_6m").alias("lo"), F.max("clv_6m").alias("hi"))).scalar()
     rng = lo_hi.getField("hi") - lo_hi.getField("lo")
     scaled = pred.withColumn("scaled_clv", F.when(rng > 0, (F.col("clv_6m") - lo_hi.getField("lo")) / rng).otherwise(0.0))
@@ -213,3 +212,8 @@ def cltv_segments(spark: SparkSession, root: str) -> DataFrame:
         F.avg("clv_6m").alias("clv_mean"),
         F.sum("clv_6m").alias("clv_sum"),
     )
+
+
+def cltv_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of the repeat shoppers by predicted value; the predictions are written as a table."""
+    return value_segments(write_table(_prediction(spark, root), "cltv_prediction"))

@@ -91,7 +91,7 @@ def _m(i: Column, n: Column) -> Column:
 
 
 def shapiro_wilk_by(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
-    """Shapiro-Wilk W and p-value per group (Royston's approximation, 3 <= n <= 5000).
+    """Shapiro-Wilk W and p-value per group (Royston's approximation; exact for three values).
 
     Values are ranked within their group by a global range-partitioned sort (no
     single-task window), so one huge group does not land in one task.
@@ -141,7 +141,9 @@ def shapiro_wilk_by(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
     sg_small = F.exp(1.3822 - 0.77857 * nd + 0.062767 * nd * nd - 0.0020322 * F.pow(nd, 3))
     z_small = (-F.log(gamma - F.log(1 - F.col("W"))) - mu_small) / sg_small
     out = agg.withColumn("W", w)
-    p = F.when(n >= 12, normal_upper_p(z_big)).when((n >= 4) & (n < 12), normal_upper_p(z_small))
+    # With three values, W is at least 3/4 and its distribution is known.
+    p_three = F.greatest(F.lit(0.0), 6 / math.pi * (F.asin(F.sqrt("W")) - math.asin(math.sqrt(0.75))))
+    p = F.when(n >= 12, normal_upper_p(z_big)).when(n >= 4, normal_upper_p(z_small)).when(n == 3, p_three)
     return out.select(*groups, "n", "W", F.when(F.col("W") < 1, p).otherwise(F.when(F.col("W").isNotNull(), F.lit(1.0))).alias("p_value"))
 
 

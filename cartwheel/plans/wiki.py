@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import DEFAULT_STOP_WORDS, STRAY_TOKEN, clean_text, drop_tokens, tokenize
-from cartwheel.session import write_table
+from cartwheel.session import reliable_checkpoint, write_table
 from cartwheel.sources.tables import read_table
 
 
@@ -109,16 +109,17 @@ def prepare(articles: DataFrame, stop_words=DEFAULT_STOP_WORDS, threshold: int =
     Rare-word removal, lemmatising and the final stray-token drop share one
     explode and one ordered regroup of the tokens.
     """
-    tokens = tokens_of(cleaned(articles), stop_words).persist()
+    tokens = tokens_of(cleaned(articles), stop_words)
+    # Materialized once: counts, lemmas and the regroup read the tokens.
+    tokens = reliable_checkpoint(tokens)
     table = lemmas if lemmas is not None else plural_lemmas(tokens)
     frequent = term_counts(tokens).where(F.col("count") > threshold).select(F.col("term").alias("token"))
-    kept = (
-        _exploded(tokens)
-        .join(frequent, "token", "left_semi")
-        .join(table.withColumnRenamed("form", "token"), "token", "left")
-        .select("id", "pos", F.coalesce(F.col("lemma"), F.col("token")).alias("token"))
-        .where(F.col("token") != F.lit(STRAY_TOKEN))
+    vocabulary = (
+        frequent.join(table.withColumnRenamed("form", "token"), "token", "left")
+        .select("token", F.coalesce("lemma", "token").alias("kept"))
+        .where(F.col("kept") != F.lit(STRAY_TOKEN))
     )
+    kept = _exploded(tokens).join(vocabulary, "token").select("id", "pos", F.col("kept").alias("token"))
     return _regroup(tokens, kept).withColumn("text", F.array_join("tokens", " "))
 
 
@@ -131,8 +132,8 @@ def wiki_term_frequency(spark: SparkSession, root: str) -> DataFrame:
     return term_counts(prepare(distinct_articles(spark, root)))
 
 
-def wiki_term_weights(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
-    counts = term_counts(prepare(distinct_articles(spark, root)))
+def term_weights(counts: DataFrame, top: int = 100) -> DataFrame:
+    """The ``top`` terms by count (ties by term), weighted by the highest count."""
     best = counts.orderBy(F.desc("count"), F.asc("term")).limit(top)
     w = Window.orderBy(F.desc("count"), F.asc("term"))
     return best.select(
@@ -141,6 +142,10 @@ def wiki_term_weights(spark: SparkSession, root: str, top: int = 100) -> DataFra
     )
 
 
+def wiki_term_weights(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
+    return term_weights(term_counts(prepare(distinct_articles(spark, root))), top)
+
+
 _WS = "[\\t\\n\\x0B\\f\\r\\x1c-\\x1f\\x85\\p{Z}]"
 _CLEAN_SQL = f"""
 WITH a AS (SELECT DISTINCT id, text FROM wiki_texts),

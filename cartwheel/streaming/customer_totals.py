@@ -2,9 +2,9 @@
 
 Identical lines count once even when copies arrive in different batches: the
 stream de-duplicates whole lines against its state store. Each micro-batch
-appends its new distinct lines to a line store (one folder per batch) and
-recomputes the totals of just the customers it touched from their stored
-lines, upserting them into a versioned totals table. Batches replayed after a
+appends its new distinct lines to a line store (one folder per batch, bucketed by
+customer) and recomputes the totals of just the customers it touched, reading only
+their buckets, and upserts them into a versioned totals table. Batches replayed after a
 restart are recognised by their id and applied once.
 """
 
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.tables import SCHEMAS, schema_of, table_path
-from cartwheel.streaming.upsert import completed_versions, file_stream, latest, new_version, read_through, stream_home, upsert_batch
+from cartwheel.streaming.upsert import (
+    bucket_paths, buckets_in, completed_versions, file_stream, latest, new_version, read_through, stream_home, upsert_batch, write_buckets,
+)
 
 TOTALS_SCHEMA = (
     "customer_id double, invoices bigint, cancelled_invoices bigint, lines bigint, net_quantity bigint, "
@@ -40,13 +42,18 @@ def _apply(batch: DataFrame, batch_id: int, line_store: str, totals: str) -> Non
     if batch_id in dict(completed_versions(spark, line_store)):
         read_through(batch)  # the same lines were stored before a restart
     else:
-        batch.write.mode("errorifexists").parquet(new_version(line_store, batch_id))
+        write_buckets(batch, ["customer_id"], new_version(line_store, batch_id))
     if batch_id in dict(completed_versions(spark, totals)):
         return
     folders = dict(completed_versions(spark, line_store))
     schema = schema_of("retail_lines")
-    touched = spark.read.schema(schema).parquet(folders[batch_id]).select("customer_id").distinct()
-    stored = spark.read.schema(schema).parquet(*folders.values())
+    buckets = buckets_in(spark, folders[batch_id])
+    if not buckets:
+        return
+    touched = spark.read.schema(schema).parquet(*bucket_paths(folders[batch_id], buckets)).select("customer_id").distinct()
+    # Earlier batches need not have rows in every one of these buckets.
+    held = [path for folder in folders.values() for path in bucket_paths(folder, sorted(set(buckets) & set(buckets_in(spark, folder))))]
+    stored = spark.read.schema(schema).parquet(*held)
     changed = customer_totals_of(stored.join(touched, "customer_id", "left_semi"))
     upsert_batch(changed, batch_id, totals, ["customer_id"])
 

@@ -1,13 +1,13 @@
 """Versioned key-value tables updated once per micro-batch.
 
-Without a transactional table format, an upsert writes a complete new
-snapshot per batch into ``<table>/v<batch id>-<token>`` and marks it done with
-Spark's ``_SUCCESS`` file. Readers take the highest completed batch. Every
-attempt writes to a folder of its own, so what a crash left half-written is
-never read and never in the way.
+Rows lie in buckets by the hash of their key. An upsert rewrites only the buckets
+that its batch touches, into a folder of its own, and then writes a small index that
+names the current folder of every bucket: ``<table>/v<batch id>-<token>``, marked done
+by Spark's ``_SUCCESS`` file. Readers follow the index of the highest completed batch,
+so what a crash left half-written is never read and never in the way.
 
 A batch replayed after a restart is always read to its end, because Spark then
-expects its state to be committed again, but a snapshot that is already complete
+expects its state to be committed again, but a version that is already complete
 stays as it is. The stream's checkpoint lies beside its table, so both are found
 again by a new application, or are lost together. Paths go through Hadoop's
 FileSystem API, so the same code runs on HDFS, object stores or local disk.
@@ -19,9 +19,14 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.session import durable_dir
 
+# Fixed for the life of a table: rows are found again by their bucket.
+BUCKETS = 64
+INDEX_SCHEMA = "bucket int, folder string"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -61,27 +66,59 @@ def new_version(table: str, batch_id: int) -> str:
     return f"{table}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest(spark: SparkSession, table: str, schema) -> DataFrame:
-    versions = completed_versions(spark, table)
+def write_buckets(rows: DataFrame, keys: list[str], folder: str) -> list[int]:
+    """Write ``rows`` to ``folder`` by the bucket of their key, and return the buckets that got rows."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    # Rebalancing splits a crowded bucket over several tasks.
+    rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+    return buckets_in(rows.sparkSession, folder)
+
+
+def buckets_in(spark: SparkSession, folder: str) -> list[int]:
+    fs, path, _ = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith("bucket="))
+
+
+def bucket_paths(folder: str, buckets: list[int]) -> list[str]:
+    return [f"{folder}/bucket={b}" for b in buckets]
+
+
+def current_buckets(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """The folder of each bucket, relative to ``table``, in its newest version (of an earlier batch than ``before``)."""
+    versions = [path for batch, path in completed_versions(spark, table) if before is None or batch < before]
     if not versions:
+        return {}
+    return {r["bucket"]: r["folder"] for r in spark.read.schema(INDEX_SCHEMA).parquet(versions[-1]).collect()}
+
+
+def latest(spark: SparkSession, table: str, schema) -> DataFrame:
+    folders = current_buckets(spark, table)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[-1][1])
+    return spark.read.schema(schema).parquet(*[f"{table}/{folder}" for folder in folders.values()])
 
 
 def upsert_batch(changed: DataFrame, batch_id: int, table: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``changed`` and write the next snapshot."""
+    """Replace the rows of ``keys`` present in ``changed``, rewriting only their buckets."""
     spark = changed.sparkSession
-    versions = completed_versions(spark, table)
-    if any(v == batch_id for v, _ in versions):
+    if batch_id in dict(completed_versions(spark, table)):
         read_through(changed)
         return
-    prior = [p for v, p in versions if v < batch_id]
-    if prior:
-        old = spark.read.schema(changed.schema).parquet(prior[-1])
-        merged = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    else:
-        merged = changed
-    merged.write.mode("errorifexists").parquet(new_version(table, batch_id))
+    attempt = f"buckets/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    # Written first, so that the batch itself is computed once.
+    touched = write_buckets(changed, keys, f"{table}/{attempt}/changes")
+    folders = current_buckets(spark, table, before=batch_id)
+    if touched:
+        rows = spark.read.schema(changed.schema).parquet(*bucket_paths(f"{table}/{attempt}/changes", touched))
+        earlier = [f"{table}/{folders[b]}" for b in touched if b in folders]
+        if earlier:
+            old = spark.read.schema(changed.schema).parquet(*earlier)
+            rows = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        write_buckets(rows, keys, f"{table}/{attempt}/rows")
+    folders.update(zip(touched, bucket_paths(f"{attempt}/rows", touched)))
+    index = spark.createDataFrame(sorted(folders.items()), INDEX_SCHEMA)
+    index.coalesce(1).write.mode("errorifexists").parquet(new_version(table, batch_id))
 
 
 def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:

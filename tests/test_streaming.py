@@ -12,7 +12,7 @@ import pytest
 
 from cartwheel.streaming.customer_totals import RETAIL_STREAM_CUSTOMER_TOTALS_SQL, TOTALS_SCHEMA, run_customer_totals
 from cartwheel.streaming.rating_stats import MOVIE_RATING_STATS_STREAM_SQL, STATS_SCHEMA, run_rating_stats
-from cartwheel.streaming.upsert import latest
+from cartwheel.streaming.upsert import current_buckets, latest, upsert_batch
 from tests.compare import assert_same, data_root
 
 
@@ -53,6 +53,19 @@ def test_customer_totals_count_copies_once_across_batches(spark):
     assert_same(latest(spark, totals, TOTALS_SCHEMA), con, RETAIL_STREAM_CUSTOMER_TOTALS_SQL)
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), "id long, n long"
+    rows = lambda pairs: spark.createDataFrame(pairs, schema)
+    upsert_batch(rows([(i, 1) for i in range(300)]), 0, table, ["id"])
+    before = current_buckets(spark, table)
+    upsert_batch(rows([(7, 2)]), 1, table, ["id"])
+    after = current_buckets(spark, table)
+    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
+    upsert_batch(rows([(8, 3)]), 1, table, ["id"])  # a replayed batch changes nothing
+    upsert_batch(rows([]), 2, table, ["id"])
+    assert sorted(tuple(r) for r in latest(spark, table, schema).collect()) == [(i, 2 if i == 7 else 1) for i in range(300)]
+
+
 RESUME = """
 import sys
 from pyspark.sql import SparkSession

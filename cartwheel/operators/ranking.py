@@ -82,3 +82,9 @@ def global_running_sum(
         .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_sum"))
         .drop(_PART, "_local_sum", "_offset")
     )
+
+
+def ranked_slice(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], skip: int, take: int, name: str = "rank") -> DataFrame:
+    """The rows ranked ``skip + 1`` to ``skip + take`` within each group; ``order`` must be a total order."""
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return df.withColumn(name, place.cast("int")).where((F.col(name) <= skip + take) & (F.col(name) > skip))

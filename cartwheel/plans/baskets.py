@@ -293,3 +293,36 @@ def retail_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
         (F.coalesce("active_customers", F.lit(0)) / F.col("customers")).alias("retention"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
     )
+
+
+def best_offers(pairs: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each basket, the item it lacks with the highest lift among the rules whose antecedents it holds.
+
+    Lifts within 1e-9 of the highest count as equal, and the smallest code wins.
+    """
+    offers = (
+        rules.select("antecedents", F.explode("consequents").alias("recommended"), "lift")
+        .groupBy("antecedents", "recommended").agg(F.max("lift").alias("lift"))
+    )
+    needed = rules.select("antecedents").distinct().select("antecedents", F.explode("antecedents").alias("stock_code"))
+    fitting = (
+        pairs.join(needed, "stock_code").groupBy("invoice", "antecedents").agg(F.count(F.lit(1)).alias("_held"))
+        .where(F.col("_held") == F.size("antecedents"))
+    )
+    candidates = (
+        fitting.join(offers, "antecedents").groupBy("invoice", "recommended").agg(F.max("lift").alias("lift"))
+        .join(pairs.withColumnRenamed("stock_code", "recommended"), ["invoice", "recommended"], "left_anti")
+    )
+    highest = F.max("lift").over(Window.partitionBy("invoice"))
+    return (
+        candidates.withColumn("_highest", highest).where(F.col("lift") > F.col("_highest") * (1 - 1e-9))
+        .groupBy("invoice").agg(F.min("recommended").alias("recommended"), F.min_by("lift", "recommended").alias("lift"))
+    )
+
+
+def basket_offers(spark: SparkSession, root: str, country: str = "Germany") -> DataFrame:
+    """The one item to offer next for every basket of a country, written as a table."""
+    pairs = reliable_checkpoint(basket_items(spark, root, country))
+    offers = best_offers(pairs, reliable_checkpoint(country_rules(spark, root, country)))
+    names = item_name_lookup(spark, root).withColumnRenamed("stock_code", "recommended")
+    return write_table(offers.join(names, "recommended", "left").select("invoice", "recommended", "description", "lift"), "basket_offers")

@@ -15,8 +15,10 @@ from pyspark.sql.functions import pandas_udf
 
 from cartwheel.operators.fitting import minimize_penalized_nll, np_lgamma
 from cartwheel.operators.quantiles import QUARTILE_EDGES, cap_columns, quantile_bin
+from cartwheel.plans.baskets import clean_lines
 from cartwheel.plans.shoppers import load_shoppers
-from cartwheel.session import write_table
+from cartwheel.session import reliable_checkpoint, write_table
+from cartwheel.sources.tables import read_table
 
 CAPPED = (
     "order_num_total_ever_online", "order_num_total_ever_offline",
@@ -217,3 +219,26 @@ def value_segments(pred: DataFrame) -> DataFrame:
 def cltv_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segments of the repeat shoppers by predicted value; the predictions are written as a table."""
     return value_segments(write_table(_prediction(spark, root), "cltv_prediction"))
+
+
+def purchase_history(lines: DataFrame, days: int = 90) -> DataFrame:
+    """Purchase days of each customer up to ``days`` before the latest line, and their number since (``actual``)."""
+    dates = lines.select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
+    until = F.date_sub(dates.select(F.max("day")).scalar(), days)
+    past = F.when(F.col("day") <= until, F.col("day"))
+    return (
+        dates.groupBy("customer_id")
+        .agg(F.count(past).alias("_n"), F.min(past).alias("_first"), F.max(past).alias("_last"), F.count_if(F.col("day") > until).alias("actual"))
+        .where(F.col("_n") > 0)
+        .select(
+            "customer_id", (F.col("_n") - 1).alias("frequency"), (F.datediff("_last", "_first") / 7.0).alias("recency_weekly"),
+            (F.datediff(until, F.col("_first")) / 7.0).alias("t_weekly"), "actual",
+        )
+    )
+
+
+def purchase_backtest(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Fit the purchase model to older purchases and set its forecast beside what customers then bought."""
+    history = reliable_checkpoint(purchase_history(clean_lines(read_table(spark, root, "retail_lines")), days))
+    ahead = expected_purchases([days / 7], repeat_orders(), F.col("recency_weekly"), F.col("t_weekly"), fit_bgnbd(history))
+    return history.select("customer_id", "frequency", "recency_weekly", "t_weekly", ahead[0].alias("predicted"), "actual")

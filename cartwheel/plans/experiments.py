@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.stats import f_upper_p, normal_quantile, normal_upper_p, student_t_two_sided_p
 from cartwheel.operators.quantiles import quantiles_by_group
-from cartwheel.operators.ranking import global_row_number
+from cartwheel.operators.ranking import global_row_number, global_running_sum
 from cartwheel.sources.tables import read_table
 
 ARMS = ("control", "test")
@@ -200,3 +200,41 @@ b AS (SELECT e.experiment_id, sum(a.n * pow(a.zi - e.z0, 2)) AS between FROM e J
 SELECT experiment_id, CASE WHEN den > 0 THEN (nn - 2) * between / den END AS statistic, CAST(1 AS BIGINT) AS df1,
        CAST(nn - 2 AS BIGINT) AS df2
 FROM e JOIN b USING (experiment_id)"""
+
+
+def rank_sums(df: DataFrame, metric: str = "Purchase") -> DataFrame:
+    """Rank-sum test between the two arms of each experiment, with mean ranks for ties and a continuity correction.
+
+    Values are counted first; a running count over range partitions gives their ranks,
+    so one experiment may hold any share of the rows.
+    """
+    arms = df.where(F.col("bidding").isin(*ARMS))
+    control = F.col("bidding") == ARMS[0]
+    sizes = arms.groupBy("experiment_id").agg(
+        F.count(F.when(control, F.col(metric))).alias("n_control"), F.count(F.when(~control, F.col(metric))).alias("n_test"),
+        F.count_distinct("bidding").alias("_arms"),
+    ).where(F.col("_arms") == len(ARMS))
+    values = arms.where(F.col(metric).isNotNull()).groupBy("experiment_id", F.col(metric).alias("x")).agg(
+        F.count(F.lit(1)).alias("t"), F.count_if(control).alias("c")
+    )
+    running = global_running_sum(values, ["experiment_id", "x"], "t", name="upto")
+    t = F.col("t").cast("double")
+    sums = running.groupBy("experiment_id").agg(
+        # Ranks over all experiments, less those of the experiments before.
+        F.sum(F.col("c") * (F.col("upto") - (t - 1) / 2)).alias("_ranks"), F.min(F.col("upto") - F.col("t")).alias("_before"),
+        F.sum(t * t * t - t).alias("_ties"), F.count(F.lit(1)).alias("_distinct"),
+    )
+    n1, n2 = F.col("n_control").cast("double"), F.col("n_test").cast("double")
+    n = n1 + n2
+    u = F.coalesce(F.col("_ranks") - F.col("_before") * n1, F.lit(0.0)) - n1 * (n1 + 1) / 2
+    spread = F.when((F.col("_distinct") > 1) & (n1 > 0) & (n2 > 0), n1 * n2 / 12 * (n + 1 - F.try_divide(F.col("_ties"), n * (n - 1))))
+    z = F.greatest(F.abs(F.col("u_control") - n1 * n2 / 2) - 0.5, F.lit(0.0)) / F.sqrt(spread)
+    return (
+        sizes.join(sums, "experiment_id", "left").withColumn("u_control", u).withColumn("z", z)
+        .select("experiment_id", "n_control", "n_test", "u_control", "z", F.when(F.col("z").isNotNull(), 2 * normal_upper_p(F.col("z"))).alias("p_value"))
+    )
+
+
+def rank_sum_test(spark: SparkSession, root: str, metric: str = "Purchase") -> DataFrame:
+    """Compare the arms of each experiment without assuming normal values."""
+    return rank_sums(_arms(spark, root), metric)

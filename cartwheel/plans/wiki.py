@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import DEFAULT_STOP_WORDS, STRAY_TOKEN, clean_text, drop_tokens, tokenize
+from cartwheel.operators.ranking import ranked_slice
 from cartwheel.session import reliable_checkpoint, write_table
 from cartwheel.sources.tables import read_table
 
@@ -164,3 +165,27 @@ r AS (SELECT t.id, CASE WHEN t.tokens IS NULL THEN NULL ELSE coalesce(kept.toks,
       FROM t LEFT JOIN kept USING (id))
 """
 WIKI_RARE_WORD_DROP_SQL = _RARE_SQL + "SELECT * FROM r"
+
+
+def article_keywords(docs: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` words of each article by their count times the log of how few articles hold them."""
+    counts = reliable_checkpoint(
+        docs.select("id", F.explode("tokens").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("count"))
+    )
+    articles = counts.select(F.count_distinct("id")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("articles"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * F.log(F.lit(float(articles)) / F.col("articles")), 6))
+    return ranked_slice(scored, ["id"], [F.desc("score"), "word"], 0, top).select("id", "rank", "word", "count", "articles", "score")
+
+
+def wiki_article_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set each article apart from the others, for tagging and search."""
+    return article_keywords(wiki_tokens(spark, root))
+
+
+WIKI_ARTICLE_KEYWORDS_SQL = _CLEAN_SQL + """,
+words AS (SELECT id, w AS word, count(*) AS count FROM (SELECT id, unnest(tokens) AS w FROM t) GROUP BY 1, 2),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS articles FROM words),
+k AS (SELECT *, round(count * ln((SELECT count(DISTINCT id) FROM words) / articles), 6) AS score FROM s)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, articles, score
+FROM k QUALIFY rank <= 10"""

@@ -29,11 +29,11 @@ JOBS = {
         "invalid_numbers", "box_summary", "density_curve", "column_roles", "category_summary",
         "category_target_summary", "subscriber_features", "churn_segment_rates", "churn_senior_segments", "rename_by_pattern",
     ],
-    "cartwheel.plans.movies": ["popular_movie_ratings", "sample_target_users", "seed_movie"],
+    "cartwheel.plans.movies": ["popular_movie_ratings", "sample_target_users", "seed_movie", "genre_chart_page"],
     "cartwheel.plans.reviews": [
         "ingest_reviews", "review_rating_by_age", "time_weighted_rating", "review_helpfulness_scores", "wilson_top_reviews",
     ],
-    "cartwheel.plans.wiki": ["wiki_text_clean", "wiki_tokens", "wiki_rare_word_drop"],
+    "cartwheel.plans.wiki": ["wiki_text_clean", "wiki_tokens", "wiki_rare_word_drop", "wiki_article_keywords"],
     "cartwheel.plans.cltv": ["cltv_inputs"],
     "cartwheel.plans.segments": ["segmentation_features"],
     "cartwheel.plans.demand": ["demand_panel", "demand_naive_smape", "sales_rolling_means", "sales_by_calendar"],

@@ -151,3 +151,47 @@ def test_cluster_profile_matches_pandas(spark, root):
         for measure in want.columns:
             np.testing.assert_allclose(got[f"{measure}_{name}"], want[measure])
     assert got["customers"].sum() == len(act)
+
+
+def test_rank_sums_match_pair_counts(spark):
+    rng = np.random.default_rng(4)
+    arms = {(e, b): [float(x) for x in rng.integers(0, 9, n)] for e, b, n in ((1, "control", 30), (1, "test", 25), (2, "control", 8), (2, "test", 12))}
+    arms |= {(3, "control"): [5.0, 5.0], (3, "test"): [5.0], (4, "control"): [1.0], (5, "control"): [None], (5, "test"): [2.0]}
+    df = spark.createDataFrame([(e, b, x) for (e, b), xs in arms.items() for x in xs], "experiment_id long, bidding string, Purchase double")
+    got = {r["experiment_id"]: r for r in experiments.rank_sums(df).collect()}
+    assert sorted(got) == [1, 2, 3, 5]
+    assert [got[e][c] for e in (3, 5) for c in ("z", "p_value")] == [None] * 4
+    for e in (1, 2):
+        a, b = arms[e, "control"], arms[e, "test"]
+        u = sum((x > y) + 0.5 * (x == y) for x in a for y in b)
+        n = len(a) + len(b)
+        ties = sum(t**3 - t for t in pd.Series(a + b).value_counts())
+        z = max(abs(u - len(a) * len(b) / 2) - 0.5, 0) / math.sqrt(len(a) * len(b) / 12 * (n + 1 - ties / (n * (n - 1))))
+        assert got[e]["u_control"] == pytest.approx(u)
+        assert got[e]["z"] == pytest.approx(z) and got[e]["p_value"] == pytest.approx(math.erfc(z / math.sqrt(2)))
+
+
+def test_baskets_are_offered_what_they_lack(spark):
+    baskets_held = {"1": "ab", "2": "abc", "3": "a", "4": "d", "5": "abcx"}
+    pairs = spark.createDataFrame([(i, c) for i, codes in baskets_held.items() for c in codes], "invoice string, stock_code string")
+    rules = spark.createDataFrame(
+        [(["a", "b"], ["c"], 5.0), (["a"], ["y", "x"], 4.0), (["a", "b"], ["x"], 4.0 * (1 + 1e-12)), (["c"], ["x", "a"], 3.0)],
+        "antecedents array<string>, consequents array<string>, lift double",
+    )
+    got = {r["invoice"]: (r["recommended"], round(r["lift"], 6)) for r in baskets.best_offers(pairs, rules).collect()}
+    assert got == {"1": ("c", 5.0), "2": ("x", 4.0), "3": ("x", 4.0), "5": ("y", 4.0)}
+
+
+def test_backtest_separates_past_and_future(spark, root):
+    got = cltv.purchase_backtest(spark, root).toPandas()
+    lines = baskets.clean_retail_lines(spark, root).select("customer_id", "invoice_date").toPandas()
+    days = pd.DataFrame({"customer_id": lines["customer_id"], "day": lines["invoice_date"].dt.normalize()}).drop_duplicates()
+    until = days["day"].max() - pd.Timedelta(days=90)
+    past = days[days["day"] <= until].groupby("customer_id")["day"].agg(["count", "min", "max"])
+    later = days[days["day"] > until].groupby("customer_id").size().reindex(past.index, fill_value=0)
+    got = got.set_index("customer_id").loc[past.index]
+    assert (got["frequency"] == past["count"] - 1).all() and (got["actual"] == later).all()
+    np.testing.assert_allclose(got["t_weekly"], (until - past["min"]).dt.days / 7)
+    assert (got["predicted"] >= 0).all()
+    if len(got) >= 200:
+        assert 1 / 1.5 <= got["predicted"].sum() / got["actual"].sum() <= 1.5

@@ -1,9 +1,9 @@
 """Running rating count, mean and latest time per film over a stream of ratings.
 
-The streaming aggregation keeps per-film running counts, sums and maxima in
-Spark's state store; each micro-batch emits the changed films (update mode)
-and upserts them into a versioned table. Late rows simply update their film.
-A restart resumes from the checkpoint without losing or double counting rows.
+A versioned table keeps the running count, sum and maximum of every film. Each
+micro-batch is reduced to one row per film and added to the stored rows, so the
+stream itself keeps no state. Late rows simply update their film. A restart resumes
+from the checkpoint without losing or double counting rows.
 """
 
 from __future__ import annotations
@@ -17,17 +17,26 @@ from cartwheel.streaming.upsert import file_stream, latest, stream_home, upsert_
 STATS_SCHEMA = "movieId bigint, n_ratings bigint, rating_sum double, last_rated timestamp_ntz"
 
 
-def run_rating_stats(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> str:
-    """Process every available ratings file under ``source``; return the stats table folder."""
-    checkpoint, table = stream_home(spark, "movie_rating_stats_stream", source)
-    stream = file_stream(spark, source, SCHEMAS["ratings"], max_files_per_trigger)
-    running = stream.groupBy("movieId").agg(
+def _stats(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"), F.max("timestamp").alias("last_rated")
     )
+
+
+def _added(stats: DataFrame) -> DataFrame:
+    """One row per film from its stored row and that of a new batch."""
+    return stats.groupBy("movieId").agg(
+        F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"), F.max("last_rated").alias("last_rated")
+    )
+
+
+def run_rating_stats(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> str:
+    """Process every available ratings file under ``source``; return the stats table folder."""
+    checkpoint, table = stream_home(spark, "movie_rating_stats", source)
     query = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["movieId"]))
+        file_stream(spark, source, SCHEMAS["ratings"], max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: upsert_batch(_stats(batch), batch_id, table, ["movieId"], merge=_added))
         .trigger(availableNow=True)
         .start()
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from cartwheel.session import durable_dir
 
 # Fixed for the life of a table: rows are found again by their bucket.
 BUCKETS = 64
+# New files that one micro-batch takes in. Every batch has fixed costs, so it takes many small files at once.
+BATCH_BYTES = 512 * 1024 * 1024
 INDEX_SCHEMA = "bucket int, folder string"
 
 
@@ -99,8 +102,14 @@ def latest(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{table}/{folder}" for folder in folders.values()])
 
 
-def upsert_batch(changed: DataFrame, batch_id: int, table: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``changed``, rewriting only their buckets."""
+def upsert_batch(
+    changed: DataFrame, batch_id: int, table: str, keys: list[str], merge: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Put the rows of ``changed``, one per key, into the table, rewriting only their buckets.
+
+    They replace the earlier rows of their ``keys``. With ``merge``, it gets the earlier and
+    the new rows of the touched buckets together instead, and returns one row per key.
+    """
     spark = changed.sparkSession
     if batch_id in dict(completed_versions(spark, table)):
         read_through(changed)
@@ -108,23 +117,30 @@ def upsert_batch(changed: DataFrame, batch_id: int, table: str, keys: list[str])
     attempt = f"buckets/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     # Written first, so that the batch itself is computed once.
     touched = write_buckets(changed, keys, f"{table}/{attempt}/changes")
-    folders = current_buckets(spark, table, before=batch_id)
-    if touched:
+    folders, current = current_buckets(spark, table, before=batch_id), "changes"
+    earlier = [f"{table}/{folders[b]}" for b in touched if b in folders]
+    if earlier:
         rows = spark.read.schema(changed.schema).parquet(*bucket_paths(f"{table}/{attempt}/changes", touched))
-        earlier = [f"{table}/{folders[b]}" for b in touched if b in folders]
-        if earlier:
-            old = spark.read.schema(changed.schema).parquet(*earlier)
-            rows = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        old = spark.read.schema(changed.schema).parquet(*earlier)
+        rows = merge(old.unionByName(rows)) if merge else old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
         write_buckets(rows, keys, f"{table}/{attempt}/rows")
-    folders.update(zip(touched, bucket_paths(f"{attempt}/rows", touched)))
+        current = "rows"
+    folders.update(zip(touched, bucket_paths(f"{attempt}/{current}", touched)))
     index = spark.createDataFrame(sorted(folders.items()), INDEX_SCHEMA)
     index.coalesce(1).write.mode("errorifexists").parquet(new_version(table, batch_id))
 
 
-def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream over ``source``: a folder of files, or one file (its folder, filtered by name)."""
+def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``source``: a folder of files, or one file (its folder, filtered by name).
+
+    A micro-batch takes new files up to ``BATCH_BYTES``, or up to ``max_files_per_trigger`` files if that is given.
+    """
     fs, path, _ = _fs(spark, source)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
         return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)

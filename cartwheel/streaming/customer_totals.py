@@ -1,10 +1,10 @@
 """Per-customer purchase totals maintained from a stream of invoice lines.
 
-Identical lines count once even when copies arrive in different batches: the
-stream de-duplicates whole lines against its state store. Each micro-batch
-appends its new distinct lines to a line store (one folder per batch, bucketed by
-customer) and recomputes the totals of just the customers it touched, reading only
-their buckets, and upserts them into a versioned totals table. Batches replayed after a
+Each micro-batch appends its distinct lines to a line store (one folder per batch,
+bucketed by customer) and recomputes the totals of just the customers it touched,
+reading only their buckets, and upserts them into a versioned totals table. Copies
+that arrive in different batches meet when the stored lines of a customer are read,
+and count once there, so the stream itself keeps no state. Batches replayed after a
 restart are recognised by their id and applied once.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.tables import SCHEMAS, schema_of, table_path
 from cartwheel.streaming.upsert import (
-    bucket_paths, buckets_in, completed_versions, file_stream, latest, new_version, read_through, stream_home, upsert_batch, write_buckets,
+    bucket_paths, buckets_in, completed_versions, file_stream, latest, new_version, stream_home, upsert_batch, write_buckets,
 )
 
 TOTALS_SCHEMA = (
@@ -39,10 +39,9 @@ def customer_totals_of(lines: DataFrame) -> DataFrame:
 
 def _apply(batch: DataFrame, batch_id: int, line_store: str, totals: str) -> None:
     spark = batch.sparkSession
-    if batch_id in dict(completed_versions(spark, line_store)):
-        read_through(batch)  # the same lines were stored before a restart
-    else:
-        write_buckets(batch, ["customer_id"], new_version(line_store, batch_id))
+    # After a restart, the same lines may be stored already.
+    if batch_id not in dict(completed_versions(spark, line_store)):
+        write_buckets(batch.dropDuplicates(), ["customer_id"], new_version(line_store, batch_id))
     if batch_id in dict(completed_versions(spark, totals)):
         return
     folders = dict(completed_versions(spark, line_store))
@@ -54,18 +53,14 @@ def _apply(batch: DataFrame, batch_id: int, line_store: str, totals: str) -> Non
     # Earlier batches need not have rows in every one of these buckets.
     held = [path for folder in folders.values() for path in bucket_paths(folder, sorted(set(buckets) & set(buckets_in(spark, folder))))]
     stored = spark.read.schema(schema).parquet(*held)
-    changed = customer_totals_of(stored.join(touched, "customer_id", "left_semi"))
+    changed = customer_totals_of(stored.join(touched, "customer_id", "left_semi").dropDuplicates())
     upsert_batch(changed, batch_id, totals, ["customer_id"])
 
 
-def run_customer_totals(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> str:
-    checkpoint, home = stream_home(spark, "retail_stream_customer_totals", source)
+def run_customer_totals(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> str:
+    checkpoint, home = stream_home(spark, "retail_customer_totals", source)
     line_store, totals = f"{home}/lines", f"{home}/totals"
-    stream = (
-        file_stream(spark, source, SCHEMAS["retail_lines"], max_files_per_trigger)
-        .where(F.col("customer_id").isNotNull())
-        .dropDuplicates()
-    )
+    stream = file_stream(spark, source, SCHEMAS["retail_lines"], max_files_per_trigger).where(F.col("customer_id").isNotNull())
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: _apply(batch, batch_id, line_store, totals))

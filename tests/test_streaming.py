@@ -12,7 +12,7 @@ import pytest
 
 from cartwheel.streaming.customer_totals import RETAIL_STREAM_CUSTOMER_TOTALS_SQL, TOTALS_SCHEMA, run_customer_totals
 from cartwheel.streaming.rating_stats import MOVIE_RATING_STATS_STREAM_SQL, STATS_SCHEMA, run_rating_stats
-from cartwheel.streaming.upsert import current_buckets, latest, upsert_batch
+from cartwheel.streaming.upsert import completed_versions, current_buckets, latest, upsert_batch
 from tests.compare import assert_same, data_root
 
 
@@ -66,6 +66,17 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert sorted(tuple(r) for r in latest(spark, table, schema).collect()) == [(i, 2 if i == 7 else 1) for i in range(300)]
 
 
+@pytest.mark.parametrize("name", ["ratings", "retail_lines"])
+def test_small_files_share_a_batch_without_stream_state(spark, name):
+    folder = tempfile.mkdtemp(prefix="small-files-")
+    _split(name, folder, 6)
+    run = {"ratings": run_rating_stats, "retail_lines": run_customer_totals}[name]
+    table = run(spark, folder)
+    assert len(completed_versions(spark, table)) == 1
+    checkpoint = {"ratings": f"{os.path.dirname(table)}/checkpoint", "retail_lines": f"{os.path.dirname(os.path.dirname(table))}/checkpoint"}[name]
+    assert os.path.isdir(f"{checkpoint}/offsets") and not os.path.exists(f"{checkpoint}/state")
+
+
 RESUME = """
 import sys
 from pyspark.sql import SparkSession
@@ -74,7 +85,7 @@ job, source, shared = sys.argv[1:]
 spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
          .config("spark.sql.session.timeZone", "UTC").config("spark.checkpoint.dir", shared).getOrCreate())
 run = {"ratings": rating_stats.run_rating_stats, "retail_lines": customer_totals.run_customer_totals}[job]
-print("TABLE", run(spark, source))
+print("TABLE", run(spark, source, 1))
 """
 
 

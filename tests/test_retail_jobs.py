@@ -195,3 +195,11 @@ def test_backtest_separates_past_and_future(spark, root):
     assert (got["predicted"] >= 0).all()
     if len(got) >= 200:
         assert 1 / 1.5 <= got["predicted"].sum() / got["actual"].sum() <= 1.5
+
+
+def test_mean_ratings_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(movies, "RATINGS_PER_TASK", 100)
+    ratings = spark.range(1000).selectExpr("id % 50 AS userId", "id % 7 AS movieId", "double(id % 5) AS rating")  # made-up ratings
+    got = movies.popular_ratings(ratings, spark.createDataFrame([(1, "One")], "movieId long, title string"), 10)
+    assert got.rdd.getNumPartitions() == 10
+    assert got.count() == 350

@@ -152,3 +152,13 @@ def test_selected_rounds_beat_the_series_mean(spark, root):
     mean = sales[day < demand.VALIDATION_START].groupby(["store", "item"]).sales.mean().rename("f")
     last = sales[(day >= demand.VALIDATION_START) & (day <= demand.VALIDATION_END)].join(mean, ["store", "item"])
     assert best["validation_smape"] < 200 * ((last.f - last.sales).abs() / (last.f + last.sales)).mean()
+
+
+def test_best_films_are_the_same_in_any_blocks(spark, root, monkeypatch):
+    ratings, films = read_table(spark, root, "ratings"), read_table(spark, root, "movies")
+    whole = {(r.userId, r["rank"]): r.score for r in movies.best_unseen(ratings, films).collect()}
+    monkeypatch.setattr(movies, "USER_BLOCK", 100)
+    monkeypatch.setattr(movies, "FILM_BLOCK", 120)
+    parts = {(r.userId, r["rank"]): r.score for r in movies.best_unseen(ratings, films).collect()}
+    assert parts.keys() == whole.keys()
+    assert max(abs(parts[k] - whole[k]) for k in whole) < 1e-3

@@ -38,6 +38,34 @@ def whole_numbers(vectors: pa.ListArray, scale: int, limit: int) -> np.ndarray:
 FILTER_BITS = 1 << 27
 
 
+def key_place(key: Column) -> Column:
+    """The number of the bit for a key."""
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+
+def key_bits(keys: DataFrame) -> DataFrame:
+    """The bits that the single column of ``keys`` sets, 64 to a row: (word, bits)."""
+    return (
+        keys.select(key_place(F.col(keys.columns[0])).alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits"))
+    )
+
+
+def likely_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without nearly all whose ``key`` is not in the single column of ``keys``.
+
+    A join with the bits does it, which never shuffles ``rows``: they are of bounded size.
+    """
+    bits = F.broadcast(key_bits(keys).select(F.col("word").alias("_word"), F.col("bits").alias("_bits")))
+    return (
+        rows.withColumn("_place", key_place(F.col(key)))
+        .join(bits, F.shiftright("_place", 6) == F.col("_word"))
+        .where(F.expr("shiftright(_bits, cast(_place & 63 AS int)) & 1 = 1"))
+        .drop("_place", "_word", "_bits")
+    )
+
+
 class KeyFilter:
     """Tells which keys are surely not in the single column of ``keys``; nulls are keys like any other.
 
@@ -46,12 +74,7 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame):
-        words = (
-            keys.select(self.place(F.col(keys.columns[0])).alias("place"))
-            .groupBy(F.shiftright("place", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits"))
-            .toArrow()  # at most one row per 64 bits
-        )
+        words = key_bits(keys).toArrow()  # at most one row per 64 bits
         bits = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
         bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
         self._bits = keys.sparkSession.sparkContext.broadcast(bits)
@@ -59,7 +82,7 @@ class KeyFilter:
     @staticmethod
     def place(key: Column) -> Column:
         """The number of the bit for a key."""
-        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+        return key_place(key)
 
     def holds(self, places: np.ndarray) -> np.ndarray:
         """Whether bits are set; for use in tasks that have ``place`` as a column."""

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import SPACES, attach_to_members
+from cartwheel.llm.common import SPACES, attach_to_members, likely_among
 from cartwheel.session import write_table
 
 MIN_WORDS = 50
@@ -181,12 +181,13 @@ def with_cleaned_text(judged: DataFrame, docs: DataFrame, id_col: str = "doc_id"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = F.struct("doc_id", "text_key")
-    # Written first, so that Spark knows its size and spares the texts a shuffle where it is small.
+    # Written first, as it is read twice: to pick the texts that may have changed, and to join them.
     changed = write_table(
         judged.where(F.size("template_lines") > 0).select(key.alias("_key"), "template_lines").dropDuplicates(["_key"]), "changed-documents"
     )
+    keyed = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key")).alias("_key"), text.alias("_text"))
     cleaned = (
-        docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key")).alias("_key"), text.alias("_text"))
+        likely_among(keyed, "_key", changed.select("_key"))
         .join(changed, "_key")
         .dropDuplicates(["_key"])
         .select("_key", drop_lines(F.col("_text"), F.col("template_lines")).alias("cleaned"))

@@ -250,3 +250,10 @@ def test_null_ids_do_not_fail(spark):
     assert rows == {(None, 3, False), (3, 3, True), (None, None, True)}
     groups = [(r["doc_id"], r["component_id"]) for r in simhash_groups.simhash_groups(docs).collect()]
     assert sorted(groups, key=str) == [(3, 3), (3, 3), (None, 3), (None, None)]
+
+
+def test_rows_without_a_key_are_left_out_before_a_join(spark):
+    from cartwheel.llm.common import likely_among
+
+    left = {r["id"] for r in likely_among(spark.range(20000), "id", spark.range(50)).collect()}
+    assert left >= set(range(50)) and len(left) < 60

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.classify import binary_metrics, grouped_binary_metrics, stratified_folds
+from cartwheel.operators.classify import binary_metrics, grouped_binary_metrics, stratified_folds, training_rows
 from cartwheel.operators.neighbours import exact_knn
 from cartwheel.operators.profile import equal_width_histogram
 from cartwheel.operators.quantiles import exact_quantiles_many
@@ -200,7 +200,7 @@ def cross_validated_gbt(
     Fold fits are independent Spark jobs submitted concurrently; all folds are
     scored into one materialized table and their metrics computed in one pass.
     """
-    assembled = reliable_checkpoint(
+    assembled = training_rows(
         VectorAssembler(inputCols=list(features), outputCol="features")
         .transform(stratified_folds(data, key, label, folds, seed))
         .select(key, label, "fold", "features")

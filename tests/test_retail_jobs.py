@@ -203,3 +203,20 @@ def test_mean_ratings_are_dealt_by_their_number(spark, monkeypatch):
     got = movies.popular_ratings(ratings, spark.createDataFrame([(1, "One")], "movieId long, title string"), 10)
     assert got.rdd.getNumPartitions() == 10
     assert got.count() == 350
+
+
+def test_similar_users_come_from_one_pass_over_the_ratings(spark, capsys):
+    # Made-up ratings: user 2 agrees with user 1, user 3 disagrees, user 4 shares one film only.
+    rows = [(1, 1, 1.0), (1, 2, 3.0), (1, 3, 5.0), (2, 1, 2.0), (2, 2, 3.0), (2, 3, 4.0), (3, 1, 5.0), (3, 2, 3.0), (3, 3, 1.0), (4, 1, 1.0)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    targets = spark.createDataFrame([(1, 1)], "rank int, userId long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the candidates were too many to send to every task
+    try:
+        got = movies.similar(ratings, targets)
+        assert [(r.target, r.userId, round(r.corr, 9)) for r in got.collect()] == [(1, 2, 1.0)]
+        got.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Sorting or broadcasting candidates takes memory that grows with the number of users.
+    assert "SortMergeJoin" not in capsys.readouterr().out

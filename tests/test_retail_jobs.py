@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -220,3 +221,34 @@ def test_similar_users_come_from_one_pass_over_the_ratings(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # Sorting or broadcasting candidates takes memory that grows with the number of users.
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_ratings_of_similar_users_are_dealt_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(movies, "RATINGS_PER_TASK", 35)
+    # Made-up ratings: 35 users rate ten films, the higher the film's number the better.
+    ratings = spark.range(350).selectExpr("id % 35 AS userId", "id DIV 35 AS movieId", "CAST(id DIV 70 + 1 AS DOUBLE) AS rating")
+    sims = spark.createDataFrame([(1, 2, 1.0), (1, 3, 0.9)], "target long, userId long, corr double").repartition(3, "userId")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the similar users were too many to send to every task
+    try:
+        got = movies.user_based(ratings, spark.createDataFrame([(8, "Eight")], "movieId long, title string"), sims)
+        assert [(r.rank, r.movieId, r.title, round(r.score, 9)) for r in got.orderBy("rank").collect()] == [
+            (1, 8, "Eight", 4.75), (2, 9, None, 4.75), (3, 6, None, 3.8), (4, 7, None, 3.8)
+        ]
+        capsys.readouterr()
+        got.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = re.findall(r"hashpartitioning\(userId#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert dealt and set(dealt) == {"10"}
+
+
+def test_only_films_of_the_targets_are_compared(spark):
+    ratings = spark.createDataFrame([(1, 1, 4.0), (2, 1, 3.0), (2, 2, 5.0), (3, 2, 1.0)], "userId long, movieId long, rating double")
+    got = movies.ratings_of_watched(ratings, spark.createDataFrame([(1, 1)], "rank int, userId long"))
+    assert sorted((r.userId, r.movieId) for r in got.collect()) == [(1, 1), (2, 1)]
+
+
+def test_few_tasks_until_each_has_four_times_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(movies, "RATINGS_PER_TASK", 1)
+    assert [movies._tasks(spark.range(n)) for n in (0, 150, 300, 800, 2000)] == [1, 150, 200, 200, 500]

@@ -252,3 +252,22 @@ def test_only_films_of_the_targets_are_compared(spark):
 def test_few_tasks_until_each_has_four_times_the_ratings(spark, monkeypatch):
     monkeypatch.setattr(movies, "RATINGS_PER_TASK", 1)
     assert [movies._tasks(spark.range(n)) for n in (0, 150, 300, 800, 2000)] == [1, 150, 200, 200, 500]
+
+
+def test_ratings_of_a_seed_film_stay_with_their_users(spark, capsys):
+    # Made-up ratings: film 2 is rated like film 1, film 3 the other way round.
+    rows = [(u, f, r) for u, x in enumerate((1.0, 3.0, 5.0)) for f, r in ((1, x), (2, x), (3, 6.0 - x))]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    films = spark.createDataFrame([(2, "Two")], "movieId long, title string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ratings were too many to send to every task
+    try:
+        got = movies.item_based(movies.popular_ratings(ratings, films, 3), spark.createDataFrame([(7, 1)], "target long, movieId long"))
+        assert [(r.target, r.rank, r.movieId, r.title, round(r.corr, 9)) for r in got.orderBy("rank").collect()] == [
+            (7, 1, 2, "Two", 1.0), (7, 2, 3, None, -1.0)
+        ]
+        capsys.readouterr()
+        got.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(_seed" not in capsys.readouterr().out

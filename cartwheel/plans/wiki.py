wiki_lemmatize: compute the words of the articles once

Symptom: The job spent most of its time cleaning and splitting the same article texts again and again.
Evidence: Word counts, plural forms and both regroups each read, deduplicated and cleaned all articles: 120,240 rows were read for a table of 30,060.
Fix: The words of every article are materialized once, and all later steps read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 312 s, shuffle 1.59 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.14 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 269 -> 239 MB; at 6 GB of input CPU 4272 -> 945 s, shuffle 9.84 -> 3.53 GB, spill 0.17 -> 0.00 GB, read 3.25 -> 0.81 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 839 -> 445 MB; with hot keys, at 1 GB of input CPU 986 -> 338 s, shuffle 1.59 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 269 -> 239 MB.

@@ -100,7 +100,8 @@ def lemmatize(docs: DataFrame, lemmas: DataFrame) -> DataFrame:
 
 
 def wiki_lemmatize(spark: SparkSession, root: str, threshold: int = 1000) -> DataFrame:
-    tokens = wiki_tokens(spark, root)
+    # Materialized once: the counts, the lemmas and both regroups read the tokens.
+    tokens = reliable_checkpoint(wiki_tokens(spark, root))
     return lemmatize(drop_rare(tokens, threshold), plural_lemmas(tokens))
 
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from cartwheel.functions.text import DEFAULT_STOP_WORDS, STRAY_TOKEN
-from cartwheel.plans.wiki import prepare
+from cartwheel.plans.wiki import prepare, wiki_lemmatize
 
 # Invented articles: punctuation, digits, accents, contractions, tabs, the stray token, null and empty text.
 ARTICLES = [
@@ -55,3 +55,39 @@ def test_prepare_matches_python(spark):
         for i, toks in expected.items():
             assert got[i][0] == toks
             assert got[i][1] == (None if toks is None else " ".join(toks))
+
+
+# Made up for the test: copies, two texts under one id, missing ids and texts, and texts that lose every word.
+ODD_ARTICLES = [
+    (1, "Zorbas are ZORBAS, isn't it?\tThe zorba of 2,500 quids."),
+    (2, "quids and zorbas â zorba\nzorbas Élan"),
+    (3, None),
+    (4, ""),
+    (5, "the of 42"),
+    (6, "zorba quids"),
+    (6, "zorba quids"),
+    (7, "quids zorbas"),
+    (7, "zorba zorba are"),
+    (None, "zorbas quids"),
+    (None, None),
+    (8, "lonely"),
+]
+
+
+def _odd_root(spark, tmp_path) -> str:
+    spark.createDataFrame(ODD_ARTICLES, "id long, text string").write.parquet(f"{tmp_path}/wiki_texts.parquet")
+    return str(tmp_path)
+
+
+def _words(articles) -> list:
+    """(id, words) of every article; an article without words has an empty string, one without text has null."""
+    return sorted(((r["id"], None if r["tokens"] is None else " ".join(r["tokens"])) for r in articles.collect()), key=str)
+
+
+def test_lemmatize_reads_the_articles_once(spark, tmp_path):
+    lemmatized = wiki_lemmatize(spark, _odd_root(spark, tmp_path), threshold=1)
+    assert not [f for f in lemmatized.inputFiles() if "wiki_texts.parquet" in f]
+    both = "quids quids zorba zorba zorba zorba zorba zorba are are"
+    assert _words(lemmatized) == sorted(
+        [(1, "zorba are zorba zorba quids"), (2, "quids zorba zorba zorba"), (3, None), (4, ""), (5, ""), (6, "zorba quids"),
+         (7, both), (7, both), (8, ""), (None, ""), (None, None)], key=str)

wiki_rare_word_drop: shuffle articles, not single words

Symptom: Dropping rare words from the articles shuffled about ten times the size of the table.
Evidence: Each of the three steps deduplicated all articles for itself (about 25 MB each), and then every single word was shuffled to meet the list of frequent words (32 MB), with common words crowding into one task.
Fix: The words of the articles are materialized once. The list of frequent words is written first, so Spark knows its true size and broadcasts it while it is below the broadcast threshold; a longer list is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 571 -> 247 s, shuffle 1.34 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 269 -> 103 MB; at 6 GB of input CPU 2555 -> 812 s, shuffle 8.36 -> 3.50 GB, spill 0.23 -> 0.00 GB, read 2.44 -> 0.81 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 839 -> 206 MB; with hot keys, at 1 GB of input CPU 478 -> 254 s, shuffle 1.34 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 269 -> 103 MB.

@@ -67,14 +67,20 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def drop_rare(docs: DataFrame, threshold: int = 1000) -> DataFrame:
-    """Keep only tokens whose corpus count is above ``threshold``, in their original order."""
-    frequent = term_counts(docs).where(F.col("count") > threshold).select(F.col("term").alias("token"))
+    """Keep only tokens whose corpus count is above ``threshold``, in their original order.
+
+    ``docs`` is read more than once and should be materialized.
+    """
+    # Written first, so that its true size is known: below Spark's broadcast threshold, the tokens need no shuffle to meet it.
+    frequent = write_table(
+        term_counts(docs).where(F.col("count") > threshold).select(F.col("term").alias("token")), "frequent-words"
+    )
     kept = _exploded(docs).join(frequent, "token", "left_semi")
     return _regroup(docs, kept)
 
 
 def wiki_rare_word_drop(spark: SparkSession, root: str, threshold: int = 1000) -> DataFrame:
-    return drop_rare(wiki_tokens(spark, root), threshold)
+    return drop_rare(reliable_checkpoint(wiki_tokens(spark, root)), threshold)
 
 
 def plural_lemmas(docs: DataFrame, min_length: int = 4) -> DataFrame:

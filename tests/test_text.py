@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from cartwheel.functions.text import DEFAULT_STOP_WORDS, STRAY_TOKEN
-from cartwheel.plans.wiki import prepare, wiki_lemmatize
+from cartwheel.plans.wiki import prepare, wiki_lemmatize, wiki_rare_word_drop
 
 # Invented articles: punctuation, digits, accents, contractions, tabs, the stray token, null and empty text.
 ARTICLES = [
@@ -91,3 +91,16 @@ def test_lemmatize_reads_the_articles_once(spark, tmp_path):
     assert _words(lemmatized) == sorted(
         [(1, "zorba are zorba zorba quids"), (2, "quids zorba zorba zorba"), (3, None), (4, ""), (5, ""), (6, "zorba quids"),
          (7, both), (7, both), (8, ""), (None, ""), (None, None)], key=str)
+
+
+def test_rare_words_are_dropped_without_shuffling_single_words(spark, tmp_path):
+    root = _odd_root(spark, tmp_path)
+    kept = wiki_rare_word_drop(spark, root, threshold=1)
+    both = "quids zorba zorba zorbas are"
+    assert _words(kept) == sorted(
+        [(1, "zorbas are zorbas zorba quids"), (2, "quids zorbas zorba zorbas"), (3, None), (4, ""), (5, ""), (6, "zorba quids"),
+         (7, both), (7, both), (8, ""), (None, ""), (None, None)], key=str)
+    assert not [f for f in kept.inputFiles() if "wiki_texts.parquet" in f]
+    assert "hashpartitioning(token" not in kept._jdf.queryExecution().executedPlan().toString()
+    # No word is that frequent.
+    assert {words for _, words in _words(wiki_rare_word_drop(spark, root, threshold=100))} == {"", None}
